@@ -39,7 +39,7 @@ from tablewright.operators.contracts import beyond_digits, outside_int32, too_lo
 from tablewright.operators.profile import profile_report
 from tablewright.plans.hr import bucket_summary, correlation_report, load_model, write_report
 from tablewright.session import materialize, new_output_dir
-from tablewright.sources.files import export_tables, read_by_month, write_by_month
+from tablewright.sources.files import export_tables, read_by_month, read_csv_typed, rows_per_file, write_by_month
 from tablewright.sources.tables import CRUISE_BOOKINGS, read_table
 
 DATE_FORMAT = "yyyy-MM-dd"
@@ -382,3 +382,12 @@ BOOKING_SCHEMA = T.StructType(
                    else T.DoubleType() if c in ("occupancy", "income", "daily_spend", "satisfaction")
                    else T.StringType(), True) for c in BOOKING_COLUMNS]
 )
+
+
+def read_bookings_csv(spark: SparkSession, paths) -> DataFrame:
+    """Bookings from CSV files with the declared types (dates as text) and the source file of each row."""
+    return read_csv_typed(spark, paths, BOOKING_SCHEMA, with_file=True)
+
+
+def bookings_rows_per_file(bookings_csv: DataFrame) -> DataFrame:
+    return rows_per_file(bookings_csv)

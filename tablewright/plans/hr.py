@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions import (
     capitalize_text,
@@ -47,6 +48,7 @@ from tablewright.operators.contracts import beyond_digits, outside_int32, too_lo
 from tablewright.operators.impute import fill_with_group_median
 from tablewright.operators.profile import profile_report, type_name
 from tablewright.session import materialize, new_output_dir
+from tablewright.sources.files import read_csv_typed
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import STAFF_ROSTER, read_table
 
@@ -56,6 +58,11 @@ ROSTER_COLUMNS = [
     "employee_id", "employee_name", "department", "department_head", "branch", "hire_date",
     "base_salary", "bonus_rate", "overtime_hours", "active", "rating",
 ]
+ROSTER_SCHEMA = T.StructType([
+    T.StructField(c, T.DoubleType() if c in ("base_salary", "bonus_rate", "rating")
+                  else T.LongType() if c == "overtime_hours" else T.StringType(), True)
+    for c in ROSTER_COLUMNS
+])
 TEXT_COLUMNS = ["employee_name", "department", "department_head", "branch"]
 CLEAN_COLUMNS = ROSTER_COLUMNS + ["bonus", "total_cost", "tenure_years"]
 HIRE_DATE_FORMAT = "yyyy/M/d"
@@ -501,3 +508,8 @@ def department_medians(clean: DataFrame) -> DataFrame:
     """Exact median salary per department (used as the baseline of the salary model)."""
     return exact_quantiles(clean.where(F.col("department").isNotNull()), "base_salary", [0.5], by=["department"],
                            names=["median_salary"])
+
+
+def read_roster_csv(spark: SparkSession, paths) -> DataFrame:
+    """The roster from its CSV export: declared types, missing-value tokens as null, bad numbers fail."""
+    return read_csv_typed(spark, paths, ROSTER_SCHEMA)

@@ -16,11 +16,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions import capitalize_text, parse_date_first_match, strip_text, title_text
 from tablewright.operators import attach_key, dense_keys, drop_exact_copies, number_bounded, sum_or_zero, top_k
 from tablewright.session import materialize, new_output_dir
-from tablewright.sources.files import export_tables
+from tablewright.sources.files import export_tables, read_csv_typed
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import STORE_RECEIPTS, read_table
 
@@ -29,6 +30,11 @@ RECEIPT_COLUMNS = [
     "sale_id", "sale_date", "customer_name", "customer_email", "customer_type", "branch", "branch_city",
     "seller", "product", "category", "unit_price", "quantity", "discount_rate", "payment_method", "line_no",
 ]
+RECEIPT_SCHEMA = T.StructType([
+    T.StructField(c, T.DoubleType() if c in ("unit_price", "discount_rate")
+                  else T.LongType() if c in ("quantity", "line_no") else T.StringType(), True)
+    for c in RECEIPT_COLUMNS
+])
 CLEAN_COLUMNS = RECEIPT_COLUMNS[:-1] + ["total", "line_no"]
 FACT_COLUMNS = [
     "sale_id", "sale_date", "id_customer", "id_branch", "seller", "id_product", "unit_price", "quantity",
@@ -223,3 +229,8 @@ def approx_distinct_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_distinct_customers_query(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_customers(read_clean(spark, folder))
+
+
+def read_receipts_csv(spark: SparkSession, paths) -> DataFrame:
+    """Receipt lines from CSV files: declared types (dates stay text), tokens as null, bad numbers fail."""
+    return read_csv_typed(spark, paths, RECEIPT_SCHEMA)
