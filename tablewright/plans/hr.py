@@ -513,3 +513,39 @@ def department_medians(clean: DataFrame) -> DataFrame:
 def read_roster_csv(spark: SparkSession, paths) -> DataFrame:
     """The roster from its CSV export: declared types, missing-value tokens as null, bad numbers fail."""
     return read_csv_typed(spark, paths, ROSTER_SCHEMA)
+
+
+# ---------------------------------------------------------------------------------------------
+# Salary model: predict missing salaries from employee attributes
+# ---------------------------------------------------------------------------------------------
+
+# Attribute groupings the salary model chooses from; the first (department alone) is also the
+# fallback for a group the chosen grouping never saw in training.
+SALARY_GROUPINGS = [
+    ["department"],
+    ["department", "branch"],
+    ["department", "hire_year"],
+    ["department", "bonus_rate"],
+    ["department", "active"],
+]
+
+
+def _salary_features(prepared: DataFrame) -> DataFrame:
+    return prepared.withColumn("hire_year", F.year("hire_date"))
+
+
+def predict_missing_salaries(roster: DataFrame, groupings: Sequence[Sequence[str]] = SALARY_GROUPINGS) -> DataFrame:
+    """Fit a group-median salary model on roster rows with a salary and predict every row without one.
+
+    Rows go through cleaning steps 1-4 first (copies dropped, flag, dates and text tidied). The
+    grouping with the least held-out absolute error is chosen; rows of a group it never saw
+    fall back to their department, then to the overall median. Returns
+    (employee_id, department, predicted_salary) for each row whose salary is missing.
+    """
+    from tablewright.operators.regression import fit_group_median
+
+    rows = materialize(_salary_features(prepare_roster(roster)))
+    model = fit_group_median(rows.where(F.col("base_salary").isNotNull()), "base_salary", groupings, "employee_id")
+    missing = rows.where(F.col("base_salary").isNull())
+    return model.predict(missing, "predicted_salary").select(
+        "employee_id", "department", F.col("predicted_salary").cast("double"))
