@@ -1,7 +1,9 @@
 """Exact quantiles, per group or overall, that stay distributed.
 
 Values are first counted per (group, value) with map-side partial aggregation, so a hot group
-with many copies of few values shrinks before any shuffle. The counted values are then
+with many copies of few values shrinks before any shuffle. When no group has more than
+``ONE_PASS_DISTINCT`` distinct values (checked with a count), one aggregation with Spark's
+exact ``percentile`` over those weighted values answers directly. Otherwise the counted values are then
 range-partitioned on (group, value): a group with many distinct values spans several
 partitions instead of landing whole in one task. Each row learns how many values precede it
 from a running sum inside its partition plus a per-partition offset (one small row per
@@ -23,6 +25,9 @@ from tablewright.session import materialize
 
 # Largest per-partition offset table that is broadcast rather than joined with a shuffle.
 BROADCAST_ROWS = 200_000
+# Most distinct values in one group for which the one-pass weighted percentile is used; a group
+# with more is range-partitioned over several tasks instead of being held by one.
+ONE_PASS_DISTINCT = 500_000
 
 
 def _prob_name(p: float) -> str:
@@ -45,6 +50,9 @@ def exact_quantiles(
     by = list(by)
     v = F.col(value)
     counted = df.where(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_w"))
+    widest = counted.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    if widest <= ONE_PASS_DISTINCT:
+        return _one_pass(counted, value, probs, by, names)
     order = [F.col(b).asc_nulls_last() for b in by] + [v.asc()]
     ranged = materialize(
         counted.repartitionByRange(*order)
@@ -104,6 +112,17 @@ def exact_quantiles(
     return result
 
 
+def _one_pass(counted: DataFrame, value: str, probs: Sequence[float], by: list[str], names: list[str]) -> DataFrame:
+    """Quantiles from (group, value, count) rows with Spark's exact ``percentile`` weighted by the counts.
+
+    Its buffer holds one entry per distinct value of a group, which the caller has bounded.
+    """
+    cut = F.percentile(F.col(value).cast("double"), [float(p) for p in probs], F.col("_w"))
+    agg = counted.groupBy(*by).agg(F.sum("_w").alias("n"), cut.alias("_q"))
+    return agg.select(*by, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+                      *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+
+
 def _one_row(df: DataFrame, result: DataFrame, names: Sequence[str]) -> DataFrame:
     """Guarantee a single row for an overall quantile, even over an empty input."""
     spark = df.sparkSession
