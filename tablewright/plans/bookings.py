@@ -103,7 +103,8 @@ def build_dimension(clean: DataFrame, dim: Dimension) -> DataFrame:
     sources = [s for s, _ in dim.attributes]
     tuples = clean.select(*sources).distinct()
     keyed = dense_keys(tuples, [F.col(s).asc_nulls_last() for s in sources], dim.key)
-    return materialize(keyed.select(dim.key, *[F.col(s).alias(n) for s, n in dim.attributes]))
+    # dense_keys reads from a checkpoint, so the dimension is already stored once
+    return keyed.select(dim.key, *[F.col(s).alias(n) for s, n in dim.attributes])
 
 
 def build_fact(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -195,6 +196,8 @@ STORED_TYPES = {"occupancy": "decimal(5,2)", "income": "decimal(12,2)", "daily_s
 def load_bookings_star(spark: SparkSession, raw: DataFrame, store_root: str, after_table=None) -> DataFrame:
     """Whole job: clean, build the star, validate, publish dimensions before the fact, reconcile every table."""
     star = bookings_star(clean_bookings(raw))
+    # the fact is checked, counted and written: build it once
+    star["bookings_fact"] = materialize(star["bookings_fact"])
     return load_model(spark, star, star_violations(star), store_root, STORED_TYPES, after_table=after_table)
 
 

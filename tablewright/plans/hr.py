@@ -121,16 +121,17 @@ def clean_roster_query(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def department_dimension(clean: DataFrame) -> DataFrame:
+    """Distinct (department, head) pairs keyed in name order; dense_keys reads from a checkpoint."""
     pairs = clean.select("department", "department_head").distinct()
     keyed = dense_keys(pairs, [F.col("department").asc_nulls_last(), F.col("department_head").asc_nulls_last()],
                        "id_department")
-    return materialize(keyed.select("id_department", F.col("department").alias("department_name"), "department_head"))
+    return keyed.select("id_department", F.col("department").alias("department_name"), "department_head")
 
 
 def branch_dimension(clean: DataFrame) -> DataFrame:
     names = clean.select("branch").distinct()
     keyed = dense_keys(names, [F.col("branch").asc_nulls_last()], "id_branch")
-    return materialize(keyed.select("id_branch", F.col("branch").alias("branch_name")))
+    return keyed.select("id_branch", F.col("branch").alias("branch_name"))
 
 
 def employee_table(clean: DataFrame, departments: DataFrame, branches: DataFrame) -> DataFrame:
@@ -247,6 +248,8 @@ def load_model(
 def load_hr(spark: SparkSession, roster: DataFrame, store_root: str, as_of: str | None = None) -> DataFrame:
     """Whole HR job: clean, normalize, validate, write departments and branches before employees, reconcile."""
     model = normalize(clean_roster(roster, as_of))
+    # employees are checked, counted and written: build them once
+    model["employees"] = materialize(model["employees"])
     return load_model(spark, model, hr_violations(model), store_root, STORED_TYPES)
 
 

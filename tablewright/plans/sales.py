@@ -95,7 +95,8 @@ def first_seen_dimension(clean: DataFrame, dim: Dimension, start: int = 0) -> Da
     keyed = dense_keys(first, [F.col("_first_line").asc()], dim.key)
     if start:
         keyed = keyed.withColumn(dim.key, F.col(dim.key) + F.lit(start))
-    return materialize(keyed.select(dim.key, *dim.attributes))
+    # dense_keys reads from a checkpoint, so the dimension is already stored once
+    return keyed.select(dim.key, *dim.attributes)
 
 
 def sales_fact(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
