@@ -1,6 +1,6 @@
 """Column expressions used by the cleaning and reporting jobs."""
 
-from tablewright.functions.dates import parse_date, parse_date_first_match
+from tablewright.functions.dates import column_date_format, parse_date, parse_date_first_match
 from tablewright.functions.numeric import (
     correlation,
     correlation_direction,
@@ -14,6 +14,7 @@ from tablewright.functions.text import WHITESPACE, capitalize_text, strip_text,
 __all__ = [
     "WHITESPACE",
     "capitalize_text",
+    "column_date_format",
     "correlation",
     "correlation_direction",
     "correlation_strength",

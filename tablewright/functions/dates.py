@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions._cols import as_col
@@ -36,3 +36,20 @@ def parse_date_first_match(col: str | Column, fmts: Sequence[str], what: str = "
     """
     raw = as_col(col)
     return F.coalesce(*[F.try_to_date(raw, f) for f in fmts], _fail_unless_null(raw, what))
+
+
+def column_date_format(df: DataFrame, col: str, fmts: Sequence[str]) -> str:
+    """The first of ``fmts`` in which every non-null value of ``col`` reads, found in one aggregation.
+
+    For a column whose writing style is not known in advance but is the same on every row: the
+    column is then parsed with that one pattern (``parse_date``). Raises when no pattern fits all
+    values.
+    """
+    raw = F.col(col)
+    misses = df.agg(*[
+        F.count_if(raw.isNotNull() & F.try_to_date(raw, f).isNull()).alias(f"_m{i}") for i, f in enumerate(fmts)
+    ]).first()
+    for i, f in enumerate(fmts):
+        if misses[f"_m{i}"] == 0:
+            return f
+    raise ValueError(f"no date pattern fits every value of {col}: tried {list(fmts)}")

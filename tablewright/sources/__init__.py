@@ -1 +1 @@
-"""Readers and writers: input tables, typed CSV, versioned table stores, file layouts."""
+"""Readers and writers: input tables, typed CSV, versioned table stores, file layouts, JDBC helpers."""

@@ -37,3 +37,14 @@ def test_overall_quantile_of_empty_input_is_one_null_row(spark, monkeypatch, one
     df = spark.createDataFrame(ROWS, "g string, v double").where(F.col("g") == "zzz")
     rows = exact_quantiles(df, "v", [0.5], names=["m"]).collect()
     assert [(r["n"], r["m"]) for r in rows] == [(0, None)]
+
+
+def test_column_date_format_picks_the_first_pattern_that_fits_every_value(spark):
+    from tablewright.functions import column_date_format
+
+    # made-up dates in two writing styles
+    df = spark.createDataFrame([("2023-01-05",), ("2023-12-31",), (None,)], "d string")
+    assert column_date_format(df, "d", ["dd/MM/yyyy", "yyyy-MM-dd"]) == "yyyy-MM-dd"
+    mixed = spark.createDataFrame([("2023-01-05",), ("05/01/2023",)], "d string")
+    with pytest.raises(ValueError):
+        column_date_format(mixed, "d", ["dd/MM/yyyy", "yyyy-MM-dd"])
