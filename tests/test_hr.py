@@ -39,6 +39,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_folder, query, sql):
 
 
 def _roster(spark, rows):
+    """A roster from rows the tests make up (invented employees, not real people)."""
     schema = ("employee_id string, employee_name string, department string, department_head string, branch string, "
               "hire_date string, base_salary double, bonus_rate double, overtime_hours bigint, active string, "
               "rating double")
@@ -46,6 +47,7 @@ def _roster(spark, rows):
 
 
 def test_cleaning_order_and_imputation(spark):
+    # made-up employees with a copy, stray white space, mixed-case flags and missing salaries
     rows = [
         ("E1", " Ana ", "Sales", "Head", "North", "2020/1/2", 100.0, 0.1, 1, " si ", 4.0),
         ("E1", " Ana ", "Sales", "Head", "North", "2020/1/2", 100.0, 0.1, 1, " si ", 4.0),  # exact copy
