@@ -2,7 +2,7 @@
 
 Matching is null-safe (null matches null), so a null attribute gets the key of the null
 member. A lookup never changes the number of fact rows: dimensions are unique on their
-attributes by construction. Dimensions are broadcast when a count shows they are small;
+attributes by construction. Dimensions are broadcast when a measurement shows they are small;
 beyond that the join is a regular shuffle join.
 """
 
@@ -11,16 +11,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension (rows) that is shipped to every task instead of shuffling the fact.
+# Largest dimension (rows, and bytes of data) that is shipped to every task instead of
+# shuffling the fact.
 BROADCAST_DIMENSION_ROWS = 2_000_000
+BROADCAST_DIMENSION_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_DIMENSION_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows (counted, not estimated)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def _data_bytes(df: DataFrame) -> Column:
+    """Bytes of data in a row: text and binary by their length, other values as 8 bytes."""
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, (T.StringType, T.BinaryType))
+        else F.lit(8)
+        for f in df.schema.fields
+    ]
+    return reduce(lambda a, b: a + b, sizes, F.lit(0)).cast("long")
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_DIMENSION_ROWS, max_bytes: int = BROADCAST_DIMENSION_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes of data.
+
+    Both are measured in one aggregation over ``df``, not estimated from statistics.
+    """
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_data_bytes(df)).alias("b")).first()
+    return F.broadcast(df) if row["n"] <= max_rows and (row["b"] or 0) <= max_bytes else df
 
 
 def attach_key(

@@ -48,3 +48,20 @@ def test_column_date_format_picks_the_first_pattern_that_fits_every_value(spark)
     mixed = spark.createDataFrame([("2023-01-05",), ("05/01/2023",)], "d string")
     with pytest.raises(ValueError):
         column_date_format(mixed, "d", ["dd/MM/yyyy", "yyyy-MM-dd"])
+
+
+def test_broadcast_only_below_measured_rows_and_bytes(spark, capsys):
+    from tablewright.operators.lookup import broadcast_if_small
+
+    # made-up dimension rows with one long name
+    dim = spark.createDataFrame([(1, "a"), (2, "b" * 1000)], "k long, name string")
+    fact = spark.createDataFrame([(1,), (2,), (3,)], "k long")
+
+    def plan(d):
+        capsys.readouterr()
+        fact.join(d, "k", "left").explain(extended=True)
+        return capsys.readouterr().out.split("== Physical Plan ==")[0]
+
+    assert "broadcast" in plan(broadcast_if_small(dim)).lower()
+    assert "broadcast" not in plan(broadcast_if_small(dim, max_bytes=500)).lower()
+    assert "broadcast" not in plan(broadcast_if_small(dim, max_rows=1)).lower()
