@@ -38,8 +38,15 @@ def broadcast_if_small(
 
     Both are measured in one aggregation over ``df``, not estimated from statistics.
     """
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
+
+
+def fits_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_DIMENSION_ROWS, max_bytes: int = BROADCAST_DIMENSION_BYTES
+) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of data (one aggregation)."""
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_data_bytes(df)).alias("b")).first()
-    return F.broadcast(df) if row["n"] <= max_rows and (row["b"] or 0) <= max_bytes else df
+    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
 def attach_key(

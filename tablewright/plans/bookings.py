@@ -36,9 +36,10 @@ from tablewright.operators import (
     top_k,
 )
 from tablewright.operators.contracts import beyond_digits, outside_int32, too_long
+from tablewright.operators.lookup import fits_broadcast
 from tablewright.operators.profile import profile_report
 from tablewright.plans.hr import bucket_summary, correlation_report, load_model, write_report
-from tablewright.session import materialize, new_output_dir
+from tablewright.session import in_parallel, materialize, new_output_dir
 from tablewright.sources.files import export_tables, read_by_month, read_csv_typed, rows_per_file, write_by_month
 from tablewright.sources.tables import CRUISE_BOOKINGS, read_table
 
@@ -109,16 +110,17 @@ def build_dimension(clean: DataFrame, dim: Dimension) -> DataFrame:
 
 def build_fact(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One row per clean booking with the five keys in place of the descriptive text."""
+    small = dict(zip([d.table for d in DIMENSIONS], in_parallel(fits_broadcast, [dims[d.table] for d in DIMENSIONS])))
     fact = clean
     for dim in DIMENSIONS:
-        fact = attach_key(fact, dims[dim.table], dim.key, list(dim.attributes))
+        fact = attach_key(fact, dims[dim.table], dim.key, list(dim.attributes), broadcast=small[dim.table])
     return fact.select(*FACT_COLUMNS)
 
 
 def bookings_star(clean: DataFrame) -> dict[str, DataFrame]:
     """The six tables of the star, dimensions first."""
     clean = materialize(clean)
-    dims = {d.table: build_dimension(clean, d) for d in DIMENSIONS}
+    dims = dict(zip([d.table for d in DIMENSIONS], in_parallel(lambda d: build_dimension(clean, d), DIMENSIONS)))
     return {**dims, "bookings_fact": build_fact(clean, dims)}
 
 

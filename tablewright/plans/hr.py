@@ -47,7 +47,7 @@ from tablewright.operators import (
 from tablewright.operators.contracts import beyond_digits, outside_int32, too_long
 from tablewright.operators.impute import fill_with_group_median
 from tablewright.operators.profile import profile_report, type_name
-from tablewright.session import materialize, new_output_dir
+from tablewright.session import in_parallel, materialize, new_output_dir
 from tablewright.sources.files import read_csv_typed
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import STAFF_ROSTER, read_table
@@ -239,7 +239,7 @@ def load_model(
     enforce(violations)
     order = list(model)
     conformed = {n: conform(df, types) for n, df in model.items()}
-    source = {n: df.count() for n, df in conformed.items()}
+    source = dict(zip(conformed, in_parallel(lambda df: df.count(), conformed.values())))
     stored = TableStore(spark, store_root).publish(conformed, order, source, after_table=after_table)
     return spark.createDataFrame([(n, source[n], stored[n]) for n in order],
                                  "table_name string, source_rows bigint, stored_rows bigint")

@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from tablewright.functions import capitalize_text, parse_date_first_match, strip_text, title_text
 from tablewright.operators import attach_key, dense_keys, drop_exact_copies, number_bounded, sum_or_zero, top_k
-from tablewright.session import materialize, new_output_dir
+from tablewright.operators.lookup import fits_broadcast
+from tablewright.session import in_parallel, materialize, new_output_dir
 from tablewright.sources.files import export_tables, read_csv_typed
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import STORE_RECEIPTS, read_table
@@ -100,15 +101,16 @@ def first_seen_dimension(clean: DataFrame, dim: Dimension, start: int = 0) -> Da
 
 
 def sales_fact(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    small = dict(zip([d.table for d in DIMENSIONS], in_parallel(fits_broadcast, [dims[d.table] for d in DIMENSIONS])))
     fact = clean
     for dim in DIMENSIONS:
-        fact = attach_key(fact, dims[dim.table], dim.key, [(a, a) for a in dim.attributes])
+        fact = attach_key(fact, dims[dim.table], dim.key, [(a, a) for a in dim.attributes], broadcast=small[dim.table])
     return fact.select(*FACT_COLUMNS)
 
 
 def sales_star(clean: DataFrame) -> dict[str, DataFrame]:
     clean = materialize(clean)
-    dims = {d.table: first_seen_dimension(clean, d) for d in DIMENSIONS}
+    dims = dict(zip([d.table for d in DIMENSIONS], in_parallel(lambda d: first_seen_dimension(clean, d), DIMENSIONS)))
     return {**dims, "sales_fact": sales_fact(clean, dims)}
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def in_parallel(fn: Callable, items: Iterable, workers: int = 8) -> list:
+    """``[fn(x) for x in items]`` with the calls (each one or more Spark jobs) running concurrently.
+
+    Independent jobs then share the executors instead of waiting for each other, so their fixed
+    scheduling costs overlap. Results keep the order of ``items``.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))

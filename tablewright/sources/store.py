@@ -23,6 +23,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.session import in_parallel
+
 
 class ReconciliationError(RuntimeError):
     """Stored row counts differ from the rows that were built."""
@@ -81,7 +83,8 @@ class TableStore:
             tables[name].write.mode("errorifexists").parquet(self._run_path(run_id, name))
             if after_table is not None:
                 after_table(name)
-        stored = {name: self.spark.read.parquet(self._run_path(run_id, name)).count() for name in order}
+        counts = in_parallel(lambda name: self.spark.read.parquet(self._run_path(run_id, name)).count(), order)
+        stored = dict(zip(order, counts))
         differ = {n: (source_rows[n], stored[n]) for n in order if source_rows[n] != stored[n]}
         if differ:
             raise ReconciliationError(f"stored counts differ from built counts: {differ}")
