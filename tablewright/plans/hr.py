@@ -154,8 +154,7 @@ def missing_key_counts(employees: DataFrame) -> DataFrame:
 def normalize(clean: DataFrame) -> dict[str, DataFrame]:
     """The three tables of the HR model, parents first."""
     clean = materialize(clean)
-    departments = department_dimension(clean)
-    branches = branch_dimension(clean)
+    departments, branches = in_parallel(lambda build: build(clean), [department_dimension, branch_dimension])
     return {"departments": departments, "branches": branches, "employees": employee_table(clean, departments, branches)}
 
 
