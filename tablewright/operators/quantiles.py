@@ -1,7 +1,8 @@
 """Exact quantiles, per group or overall, that stay distributed.
 
 Values are first counted per (group, value) with map-side partial aggregation, so a hot group
-with many copies of few values shrinks before any shuffle. When no group has more than
+with many copies of few values shrinks before any shuffle; the counts are checkpointed, so the
+input is scanned once. When no group has more than
 ``ONE_PASS_DISTINCT`` distinct values (checked with a count), one aggregation with Spark's
 exact ``percentile`` over those weighted values answers directly. Otherwise the counted values are then
 range-partitioned on (group, value): a group with many distinct values spans several
@@ -49,7 +50,8 @@ def exact_quantiles(
     names = list(names) if names is not None else [_prob_name(p) for p in probs]
     by = list(by)
     v = F.col(value)
-    counted = df.where(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_w"))
+    # stored once: the width check and the answer then read the compact counts, not the input twice
+    counted = materialize(df.where(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_w")))
     widest = counted.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
     if widest <= ONE_PASS_DISTINCT:
         return _one_pass(counted, value, probs, by, names)
