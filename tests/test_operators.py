@@ -65,3 +65,15 @@ def test_broadcast_only_below_measured_rows_and_bytes(spark, capsys):
     assert "broadcast" in plan(broadcast_if_small(dim)).lower()
     assert "broadcast" not in plan(broadcast_if_small(dim, max_bytes=500)).lower()
     assert "broadcast" not in plan(broadcast_if_small(dim, max_rows=1)).lower()
+
+
+def test_csv_round_trip_keeps_empty_text_apart_from_null(spark, scratch):
+    from tablewright.sources.files import read_csv, write_csv
+
+    # made-up rows: an empty string, a null, text with a comma, a quote, a line break and edge spaces
+    rows = [("a", ""), ("b", None), ("c", ' x, "y"\nz ')]
+    df = spark.createDataFrame(rows, "k string, v string")
+    path = f"{scratch}/csv"
+    write_csv(df, path)
+    assert sorted(read_csv(spark, path, df.schema).collect(), key=lambda r: r["k"]) == sorted(
+        df.collect(), key=lambda r: r["k"])
