@@ -46,7 +46,7 @@ def cut_rule(spec: dict) -> str:
 class WordEncoder:
     """Token ids of whole texts; at most ``most_words`` distinct pieces stay in the cache between calls."""
 
-    def __init__(self, spec: str, most_words: int = 1_500_000):
+    def __init__(self, spec: str, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -91,8 +91,8 @@ class WordEncoder:
         coded = parts.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         new = [w for w in words if w not in self.index]
-        if new:
-            self._learn(new)
+        for i in range(0, len(new), 20_000):  # the library's own results take far more room than the ids
+            self._learn(new[i:i + 20_000])
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         return at[coded.indices.to_numpy(zero_copy_only=False)], pc.list_value_length(parts).to_numpy(zero_copy_only=False)
 
