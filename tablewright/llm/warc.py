@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.frames import slices
+from tablewright.operators.lookup import broadcast_if_small
 from tablewright.session import materialize, new_output_dir
 
 ENTRIES_A_BLOCK = 256
@@ -107,7 +108,7 @@ def write_archives(pages: DataFrame, root: str, date: str, least_bytes: int = LE
         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     firsts = first_captures(rows.where("page_id IS NOT NULL"), least_bytes)
-    marked = rows.join(firsts, "digest", "left")
+    marked = rows.join(broadcast_if_small(firsts, max_rows=200_000), "digest", "left")
     revisits = F.col("first.page_id") != F.col("page_id")
     marked = marked.withColumn("first", F.when(revisits, F.col("first"))).withColumn("payload", F.when(revisits, F.lit(b"")).otherwise(F.col("payload")))
 
