@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.frames import documents, drop_ids, fresh_name, store
+from tablewright.operators.lookup import broadcast_if_small
 from tablewright.session import new_output_dir
 from tablewright.streaming.runner import run_available
 
@@ -95,7 +96,7 @@ def exact_duplicates(
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.input_file_name().alias("file"), text.alias("text"))
     rows = rows.withColumn("digest", digest(F.col("text")))
-    hits = store(rows.join(groups, "digest", "left_semi"), "exact-hits")
+    hits = store(rows.join(broadcast_if_small(groups.select("digest")), "digest", "left_semi"), "exact-hits")
     differ = hits.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a <> b").select("digest")
     joined = arrivals.join(groups, "digest", "left").select(
         "doc_id", F.when(F.col("keep").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
