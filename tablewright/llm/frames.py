@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.lookup import broadcast_if_small
 from tablewright.session import new_output_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
@@ -42,10 +43,11 @@ def store(df: DataFrame, label: str) -> DataFrame:
 def drop_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose id is in the one-column table ``ids``; a null id never matches.
 
-    All columns of ``docs`` stay as they are, whatever their names.
+    All columns of ``docs`` stay as they are, whatever their names. As long as the ids are found
+    to be few enough to send to every task, the texts don't move.
     """
     key = fresh_name("dropped_id", docs.columns)
-    ids = ids.toDF(key)
+    ids = broadcast_if_small(ids.toDF(key))
     return docs.join(ids, docs[id_col] == ids[key], "left_anti")
 
 
