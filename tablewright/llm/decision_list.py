@@ -14,6 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,12 +110,12 @@ def verdict(rules: Sequence[Sequence[Condition]]) -> Column:
 def learn_rules(labelled: DataFrame, features: Sequence[str]) -> list[list[Condition]]:
     """An ordered list of rules for the bad rows of ``labelled(bad boolean, held boolean, features)``.
 
-    Thresholds come from quantiles of each feature. Every step counts bad and good rows per
+    Thresholds lie halfway between neighbouring quantiles of each feature. Every step counts bad and good rows per
     feature and quantile in one pass, so the driver sees a fixed number of counts only.
     """
-    shares = [i / BINS for i in range(1, BINS)]
+    shares = [i / BINS for i in range(BINS + 1)]
     cuts = labelled.select(*[F.percentile_approx(f, shares, 10_000).alias(f) for f in features]).first()
-    edges = {f: sorted(set(cuts[f] or [])) for f in features}
+    edges = {f: [(a + b) / 2 for a, b in pairwise(sorted(set(cuts[f] or [])))] for f in features}
     place = lambda f: F.size(F.filter(F.array(*map(F.lit, edges[f])), lambda e: e <= F.col(f))) if edges[f] else F.lit(0)
     binned = materialize(labelled.select("bad", "held", *features, *[place(f).alias(f"{f}_bin") for f in features]))
     pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"{f}_bin").alias("bin")) for f in features]))

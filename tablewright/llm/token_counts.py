@@ -129,7 +129,7 @@ def _count_huge(huge: DataFrame, spec: str, kind: str, chunk: int, overlap: int)
                 names=["row", "doc_id", "n_bytes", "n_tokens"])
 
     # The text must keep its row number when a task runs again, so the huge rows are stored first.
-    waiting = materialize(huge)
+    waiting = materialize(huge.select("row", "doc_id", "n_bytes", "text"))
     parts = []
     while True:
         pieces = waiting.mapInArrow(cut(overlap), f"{known}, chunk int, last boolean, text string")

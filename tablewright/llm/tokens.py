@@ -46,7 +46,7 @@ def cut_rule(spec: dict) -> str:
 class WordEncoder:
     """Token ids of whole texts; at most ``most_words`` distinct pieces stay in the cache between calls."""
 
-    def __init__(self, spec: str, most_words: int = 1_000_000):
+    def __init__(self, spec: str, most_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
