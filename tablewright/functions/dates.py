@@ -7,6 +7,7 @@ inside the executor (``raise_error``) so no extra pass over the data is needed t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ def parse_date_first_match(col: str | Column, fmts: Sequence[str], what: str = "
     return F.coalesce(*[F.try_to_date(raw, f) for f in fmts], _fail_unless_null(raw, what))
 
 
+def with_dates(df: DataFrame, dates: dict[str, Column]) -> DataFrame:
+    """``df`` with parsed date columns that fail the job on a bad value even where nobody reads them.
+
+    Spark drops an unused column together with its check, but never a condition on rows.
+    """
+    readable = [parsed.isNotNull() | F.col(name).isNull() for name, parsed in dates.items()]
+    return df.where(reduce(lambda a, b: a & b, readable)).withColumns(dates)
+
+
 def column_date_format(df: DataFrame, col: str, fmts: Sequence[str]) -> str:
     """The first of ``fmts`` in which every non-null value of ``col`` reads, found in one aggregation.
 

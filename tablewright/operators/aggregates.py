@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import number_bounded
-
-# A two-way table is a matrix; more distinct column values than this is not a crosstab.
-CROSSTAB_MAX_VALUES = 10_000
+from tablewright.session import materialize
 
 
 def sum_or_zero(col: str | Column) -> Column:
@@ -23,29 +21,14 @@ def crosstab_counts(df: DataFrame, row_col: str, col_col: str, count_name: str =
     """Counts for every pair of a non-null ``row_col`` value and a non-null ``col_col`` value.
 
     Both value sets come from the data, and pairs that never occur together are present with
-    0. Built as a pivot (one conditional count per column value in a single grouped pass), then
-    turned back into rows; rows with a null in either column count in no cell.
+    0. The pairs are counted first, so the values and the grid come from that small table; rows
+    with a null in either column count in no cell, but their other value is in the grid.
     """
-    values = [
-        r[0]
-        for r in df.where(F.col(col_col).isNotNull())
-        .select(col_col)
-        .distinct()
-        .limit(CROSSTAB_MAX_VALUES + 1)
-        .collect()
-    ]
-    if len(values) > CROSSTAB_MAX_VALUES:
-        raise ValueError(f"{col_col} has more than {CROSSTAB_MAX_VALUES} values")
-    cells = [F.count_if(F.col(col_col) == F.lit(v)).alias(f"_c{i}") for i, v in enumerate(values)]
-    matrix = df.where(F.col(row_col).isNotNull()).groupBy(row_col).agg(*cells) if cells else None
-    if matrix is None:
-        spark = df.sparkSession
-        return spark.createDataFrame([], f"{row_col} string, {col_col} string, {count_name} bigint")
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(v).alias(col_col), F.col(f"_c{i}").alias(count_name)) for i, v in enumerate(values)])
-    )
-    long = matrix.select(row_col, stacked.alias("_cell"))
-    return long.select(row_col, F.col(f"_cell.{col_col}").alias(col_col), F.col(f"_cell.{count_name}").cast("long").alias(count_name))
+    pairs = materialize(df.groupBy(row_col, col_col).agg(F.count(F.lit(1)).cast("long").alias(count_name)))
+    rows, cols = (pairs.select(c).where(F.col(c).isNotNull()).distinct() for c in (row_col, col_col))
+    grid = rows.crossJoin(cols)
+    return grid.join(pairs, [row_col, col_col], "left").select(
+        row_col, col_col, F.coalesce(count_name, F.lit(0)).cast("long").alias(count_name))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "position") -> DataFrame:

@@ -26,9 +26,6 @@ from tablewright.session import materialize
 
 # Largest per-partition offset table that is broadcast rather than joined with a shuffle.
 BROADCAST_ROWS = 200_000
-# Most distinct values in one group for which the one-pass weighted percentile is used; a group
-# with more is range-partitioned over several tasks instead of being held by one.
-ONE_PASS_DISTINCT = 500_000
 
 
 def _prob_name(p: float) -> str:
@@ -50,11 +47,8 @@ def exact_quantiles(
     names = list(names) if names is not None else [_prob_name(p) for p in probs]
     by = list(by)
     v = F.col(value)
-    # stored once: the width check and the answer then read the compact counts, not the input twice
+    # stored once, since a sort by range reads its input twice
     counted = materialize(df.where(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_w")))
-    widest = counted.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if widest <= ONE_PASS_DISTINCT:
-        return _one_pass(counted, value, probs, by, names)
     order = [F.col(b).asc_nulls_last() for b in by] + [v.asc()]
     ranged = materialize(
         counted.repartitionByRange(*order)
@@ -114,17 +108,6 @@ def exact_quantiles(
     return result
 
 
-def _one_pass(counted: DataFrame, value: str, probs: Sequence[float], by: list[str], names: list[str]) -> DataFrame:
-    """Quantiles from (group, value, count) rows with Spark's exact ``percentile`` weighted by the counts.
-
-    Its buffer holds one entry per distinct value of a group, which the caller has bounded.
-    """
-    cut = F.percentile(F.col(value).cast("double"), [float(p) for p in probs], F.col("_w"))
-    agg = counted.groupBy(*by).agg(F.sum("_w").alias("n"), cut.alias("_q"))
-    return agg.select(*by, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-                      *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
-
-
 def _one_row(df: DataFrame, result: DataFrame, names: Sequence[str]) -> DataFrame:
     """Guarantee a single row for an overall quantile, even over an empty input."""
     spark = df.sparkSession
@@ -151,8 +134,10 @@ def quantile_label(col: str | Column, edges: Sequence[float], labels: Sequence[s
     c = F.col(col) if isinstance(col, str) else col
     if len(edges) != len(labels) + 1:
         raise ValueError("need one more edge than labels")
+    if all(e is None for e in edges):  # there are no values to label
+        return F.lit(None).cast("string")
     if any(e is None or (isinstance(e, float) and math.isnan(e)) for e in edges):
-        raise ValueError("quantile edges are undefined (no values)")
+        raise ValueError("quantile edges are undefined")
     if len(set(edges)) != len(edges):
         raise ValueError(f"quantile edges are not distinct: {list(edges)}")
     expr = F.when(c.isNull(), F.lit(None).cast("string"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions import parse_date
+from tablewright.functions.dates import with_dates
 from tablewright.operators import (
     ForeignKey,
     TableContract,
@@ -84,7 +85,7 @@ STAR_TABLES = [d.table for d in DIMENSIONS] + ["bookings_fact"]
 
 def clean_bookings(raw: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Parse both dates (one pattern per column; a value that does not fit fails), then drop exact copies."""
-    parsed = raw.withColumns({
+    parsed = with_dates(raw, {
         "travel_date": parse_date("travel_date", date_format, what="travel_date"),
         "booking_date": parse_date("booking_date", date_format, what="booking_date"),
     })
@@ -278,7 +279,7 @@ def satisfaction_by_suite_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_countries_by_income(clean: DataFrame, k: int = 10) -> DataFrame:
     per = clean.groupBy(F.col("country").alias("guest_country")).agg(
-        F.count(F.lit(1)).cast("long").alias("bookings"), sum_or_zero("income").cast("double").alias("income"))
+        sum_or_zero("income").cast("double").alias("income"))
     return top_k(per, [F.desc("income"), F.asc_nulls_last("guest_country")], k)
 
 

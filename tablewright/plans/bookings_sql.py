@@ -77,10 +77,10 @@ FROM s
 
 TOP_COUNTRIES_BY_INCOME_SQL = f"""
 WITH c AS ({CLEAN_BOOKINGS_SQL}),
-s AS (SELECT country AS guest_country, count(*) AS bookings, coalesce(sum(income), 0) AS income
+s AS (SELECT country AS guest_country, coalesce(sum(income), 0) AS income
       FROM c GROUP BY country)
 SELECT CAST(row_number() OVER (ORDER BY income DESC, guest_country NULLS LAST) AS BIGINT) AS position,
-       guest_country, CAST(bookings AS BIGINT) AS bookings, CAST(income AS DOUBLE) AS income
+       guest_country, CAST(income AS DOUBLE) AS income
 FROM s ORDER BY income DESC, guest_country NULLS LAST LIMIT 10
 """
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.dates import with_dates
 from tablewright.functions import (
     capitalize_text,
     correlation,
@@ -87,7 +88,7 @@ def prepare_roster(roster: DataFrame, date_format: str = HIRE_DATE_FORMAT) -> Da
     """Cleaning steps 1-4: drop exact copies, normalize the flag, parse hire dates, strip text."""
     df = drop_exact_copies(roster)
     df = df.withColumn("active", capitalize_text(strip_text("active")))
-    df = df.withColumn("hire_date", parse_date("hire_date", date_format, what="hire_date"))
+    df = with_dates(df, {"hire_date": parse_date("hire_date", date_format, what="hire_date")})
     return df.withColumns({c: strip_text(c) for c in TEXT_COLUMNS})
 
 
@@ -200,7 +201,7 @@ def hr_contracts() -> list[TableContract]:
             row_rules={
                 "lower_bound": [F.round("base_salary", 2) < 0, F.round("bonus_rate", 4) < 0, F.col("overtime_hours") < 0],
                 "allowed_values": [~F.col("active").isin(ACTIVE, INACTIVE)],
-                "type_fit": [too_long("employee_id", 10), too_long("employee_name", 150),
+                "type_fit": [too_long("employee_id", 10), too_long("employee_name", 150), too_long("active", 2),
                              beyond_digits("base_salary", 10, 2), beyond_digits("rating", 3, 2),
                              outside_int32("overtime_hours")],
             },

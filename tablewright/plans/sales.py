@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions import capitalize_text, parse_date_first_match, strip_text, title_text
+from tablewright.functions.dates import with_dates
 from tablewright.operators import attach_key, dense_keys, drop_exact_copies, number_bounded, sum_or_zero, top_k
 from tablewright.operators.lookup import fits_broadcast
 from tablewright.session import in_parallel, materialize, new_output_dir
@@ -64,11 +65,11 @@ def line_total(quantity: str = "quantity", price: str = "unit_price", discount:
 
 def tidy_lines(lines: DataFrame) -> DataFrame:
     """Per-line cleaning after de-duplication: branch and payment text, line total, sale date."""
-    return lines.withColumns({
+    dated = with_dates(lines, {"sale_date": parse_date_first_match("sale_date", SALE_DATE_FORMATS, what="sale_date")})
+    return dated.withColumns({
         "branch": title_text(strip_text("branch")),
         "payment_method": capitalize_text("payment_method"),
         "total": line_total(),
-        "sale_date": parse_date_first_match("sale_date", SALE_DATE_FORMATS, what="sale_date"),
     }).select(*CLEAN_COLUMNS)
 
 
@@ -160,7 +161,7 @@ def sales_csv_export_query(spark: SparkSession, folder: str) -> DataFrame:
 def top_branches_by_revenue(clean: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` branches (cleaned name and city) with the most revenue after discounts."""
     per = clean.groupBy("branch", "branch_city").agg(
-        F.count(F.lit(1)).cast("long").alias("lines"), sum_or_zero("total").cast("double").alias("revenue"))
+        sum_or_zero("total").cast("double").alias("revenue"))
     return top_k(per, [F.desc("revenue"), F.asc_nulls_last("branch"), F.asc_nulls_last("branch_city")], k)
 
 
@@ -169,28 +170,22 @@ def top_branches_by_revenue_query(spark: SparkSession, folder: str) -> DataFrame
 
 
 def sale_date_formats(receipts: DataFrame) -> DataFrame:
-    """How sale dates are written: ISO, month first, day first, or ambiguous (read month first).
+    """Lines per way of writing the sale date: iso, month_first, day_first, ambiguous or unreadable.
 
-    A slash date is ambiguous when both its first two numbers are 12 or less and differ; it is
-    then read month first, which may be wrong for a day-first writer.
+    A slash date is ambiguous when both its first two numbers are 12 or less; cleaning reads it
+    month first, which may be wrong for a day-first writer.
     """
     text = F.col("sale_date")
-    a = F.regexp_extract(text, r"^(\d{1,2})/(\d{1,2})/(\d{4})$", 1).try_cast("int")
-    b = F.regexp_extract(text, r"^(\d{1,2})/(\d{1,2})/(\d{4})$", 2).try_cast("int")
-    slash = text.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$")
+    a, b = (F.regexp_extract(text, r"^(\d{1,2})/(\d{1,2})/\d{4}$", i).try_cast("int") for i in (1, 2))
+    month_first, day_first = F.try_to_date(text, "M/d/yyyy").isNotNull(), F.try_to_date(text, "d/M/yyyy").isNotNull()
     written = (
-        F.when(text.isNull(), F.lit("missing"))
-        .when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.lit("yyyy-MM-dd"))
-        .when(slash & (a > 12), F.lit("d/M/yyyy"))
-        .when(slash & (b > 12), F.lit("M/d/yyyy"))
-        .when(slash & (a == b), F.lit("M/d/yyyy"))
-        .when(slash, F.lit("ambiguous"))
-        .otherwise(F.lit("unreadable"))
+        F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(text, "yyyy-MM-dd").isNotNull(), "iso")
+        .when((a <= 12) & (b <= 12) & month_first, "ambiguous")
+        .when((a <= 12) & month_first, "month_first")
+        .when((b <= 12) & day_first, "day_first")
+        .otherwise("unreadable")
     )
-    per = receipts.groupBy(written.alias("written_as")).agg(F.count(F.lit(1)).cast("long").alias("lines"))
-    total = F.sum("lines").over(Window.partitionBy())  # a handful of format rows
-    shaped = per.select("written_as", "lines", (F.col("lines") / total).cast("double").alias("share"))
-    return number_bounded(shaped, [F.desc("lines"), F.asc("written_as")])
+    return receipts.groupBy(written.alias("date_format")).agg(F.count(F.lit(1)).cast("long").alias("lines"))
 
 
 def sale_date_formats_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,9 +52,9 @@ LEFT JOIN p ON c.product IS NOT DISTINCT FROM p.product AND c.category IS NOT DI
 
 TOP_BRANCHES_BY_REVENUE_SQL = f"""
 WITH c AS ({CLEAN_SALES_SQL}),
-g AS (SELECT branch, branch_city, count(*) AS lines, coalesce(sum(total), 0) AS revenue FROM c GROUP BY ALL)
+g AS (SELECT branch, branch_city, coalesce(sum(total), 0) AS revenue FROM c GROUP BY ALL)
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, branch NULLS LAST, branch_city NULLS LAST) AS BIGINT)
-         AS position, branch, branch_city, CAST(lines AS BIGINT) AS lines, CAST(revenue AS DOUBLE) AS revenue
+         AS position, branch, branch_city, CAST(revenue AS DOUBLE) AS revenue
 FROM g ORDER BY revenue DESC, branch NULLS LAST, branch_city NULLS LAST LIMIT 3
 """
 

@@ -25,11 +25,6 @@ from tablewright.sources.tables import CRUISE_BOOKINGS
 from tablewright.streaming.runner import read_table_stream, run_available
 from tablewright.streaming.totals import merge_into_store, read_totals
 
-# How far behind the latest booking date a booking may arrive and still count in its month
-# (bookings arrive up to 400 days late; a month start can be a further 31 days earlier).
-MONTH_LATENESS = "460 days"
-
-
 def clean_stream(raw: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Streaming cleaning: parse dates, then drop rows equal to any row already emitted."""
     parsed = raw.withColumns({
@@ -58,11 +53,11 @@ def income_by_ship_stream(clean: DataFrame) -> DataFrame:
     )
 
 
-def monthly_income_stream(clean: DataFrame, lateness: str = MONTH_LATENESS) -> DataFrame:
+def monthly_income_stream(clean: DataFrame) -> DataFrame:
+    """Totals per booking month, however late a booking arrives: the state is one row per month."""
     month = F.date_trunc("month", F.col("booking_date").cast("timestamp"))
     return (
         clean.withColumn("_month", month)
-        .withWatermark("_month", lateness)
         .groupBy("_month")
         .agg(
             F.count(F.lit(1)).cast("long").alias("bookings"),

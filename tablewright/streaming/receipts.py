@@ -71,15 +71,20 @@ def receipts_stream_revenue_by_branch_query(spark: SparkSession, folder: str) ->
 # ---------------------------------------------------------------------------------------------
 
 def first_lines_stream(raw: DataFrame) -> DataFrame:
-    """Per distinct line content, its first line number (update mode emits the touched contents)."""
-    return raw.groupBy(*CONTENT_COLUMNS).agg(F.min("line_no").alias("line_no"))
+    """Per distinct line content, its first line number and the times of the first and last batch that had it.
+
+    Update mode emits the contents a batch touches; those seen before have an earlier first time.
+    """
+    return raw.withColumn("_batch_time", F.current_timestamp()).groupBy(*CONTENT_COLUMNS).agg(
+        F.min("line_no").alias("line_no"), F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen"))
 
 
 class IncrementalStar:
     """The sales star stored batch by batch under ``root``.
 
     Layout: ``dims/<table>/batch=<id>/``, ``fact/batch=<id>/`` and ``commits/batch=<id>/``
-    (a one-row marker with the highest first line number committed so far).
+    (a one-row marker). A line is new when its content arrives for the first time, in whatever
+    order the files come.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -89,7 +94,7 @@ class IncrementalStar:
 
     def _commits(self) -> list:
         try:
-            return self.spark.read.schema("batch_id long, high_line long").json(f"{self.root}/commits").collect()
+            return self.spark.read.schema("batch_id long").json(f"{self.root}/commits").collect()
         except Exception as exc:  # nothing committed yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
@@ -116,10 +121,9 @@ class IncrementalStar:
         commits = self._commits()
         if any(r["batch_id"] == batch_id for r in commits):
             return
-        high = max((r["high_line"] for r in commits), default=-1)
         emitted = emitted.persist()
         try:
-            lines = tidy_lines(emitted.where(F.col("line_no") > F.lit(high)).select(*RECEIPT_COLUMNS))
+            lines = tidy_lines(emitted.where("_first_seen = _last_seen").select(*RECEIPT_COLUMNS))
             lines = lines.persist()
             dims = {}
             for dim in DIMENSIONS:
@@ -137,9 +141,7 @@ class IncrementalStar:
             for dim in DIMENSIONS:
                 fact = attach_key(fact, dims[dim.table], dim.key, [(a, a) for a in dim.attributes])
             fact.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/fact/batch={batch_id}")
-            top = emitted.agg(F.max("line_no")).first()[0]
-            new_high = max(high, top if top is not None else -1)
-            marker = self.spark.createDataFrame([(batch_id, new_high)], "batch_id long, high_line long")
+            marker = self.spark.createDataFrame([(batch_id,)], "batch_id long")
             marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/batch={batch_id}")
             lines.unpersist()
         finally:

@@ -16,9 +16,7 @@ def _expected(group, probs):
     return (len(vals), [float(np.quantile(vals, p)) if vals else None for p in probs])
 
 
-@pytest.mark.parametrize("one_pass_limit", [0, 10**6])
-def test_grouped_quantiles_match_numpy(spark, monkeypatch, one_pass_limit):
-    monkeypatch.setattr(quantiles_module, "ONE_PASS_DISTINCT", one_pass_limit)
+def test_grouped_quantiles_match_numpy(spark):
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
     df = spark.createDataFrame(ROWS, "g string, v double").repartition(3)
     got = {r["g"]: (r["n"], [r[f"q{i}"] for i in range(len(probs))])
@@ -31,9 +29,7 @@ def test_grouped_quantiles_match_numpy(spark, monkeypatch, one_pass_limit):
     assert "c" not in got or got["c"][0] == 0
 
 
-@pytest.mark.parametrize("one_pass_limit", [0, 10**6])
-def test_overall_quantile_of_empty_input_is_one_null_row(spark, monkeypatch, one_pass_limit):
-    monkeypatch.setattr(quantiles_module, "ONE_PASS_DISTINCT", one_pass_limit)
+def test_overall_quantile_of_empty_input_is_one_null_row(spark):
     df = spark.createDataFrame(ROWS, "g string, v double").where(F.col("g") == "zzz")
     rows = exact_quantiles(df, "v", [0.5], names=["m"]).collect()
     assert [(r["n"], r["m"]) for r in rows] == [(0, None)]

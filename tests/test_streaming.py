@@ -90,6 +90,17 @@ def test_receipt_star_stream_keeps_keys_over_batches_and_restart(spark, small_fo
         assert got.exceptAll(exp).count() == 0, table
 
 
+def test_receipt_star_stream_keeps_lines_of_files_out_of_order(spark, small_folder, scratch):
+    parts = _split_in_order(spark, small_folder, "store_receipts", "line_no", 3, os.path.join(scratch, "parts"))
+    schema = spark.read.parquet(table_path(small_folder, "store_receipts")).schema
+    src = os.path.join(scratch, "src")
+    for k, part in enumerate([parts[2], parts[0], parts[2], parts[1]]):  # the last third first, and once more
+        _stage([part], 1, os.path.join(src, f"batch-{k}"))
+        raw = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        star = receipts_stream.run_star(spark, raw, os.path.join(scratch, "star"), os.path.join(scratch, "cp"))
+    assert star.read("sales_fact").count() == sales.read_clean(spark, small_folder).count()
+
+
 def test_latest_lines_ignore_a_replayed_batch(spark, small_folder, scratch):
     clean = sales.read_clean(spark, small_folder)
     root = os.path.join(scratch, "latest")
