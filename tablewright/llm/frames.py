@@ -51,21 +51,25 @@ def drop_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFra
     return docs.join(ids, docs[id_col] == ids[key], "left_anti")
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices whose ``column`` holds about ``most_bytes``, one row at least.
 
-    Keeps a task's working memory bounded when some texts are very long.
+    Keeps a task's working memory bounded when some texts are very long. What the work on one
+    slice leaves free goes back to the system, since Python workers live on between tasks.
     """
+    pool = pa.default_memory_pool()
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
         start = total = 0
         for i, n in enumerate(sizes):
             if total and total + n > most_bytes:
                 yield batch.slice(start, i - start)
+                pool.release_unused()
                 start, total = i, 0
             total += n
         if start < len(sizes):
             yield batch.slice(start)
+            pool.release_unused()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
