@@ -84,12 +84,16 @@ STAR_TABLES = [d.table for d in DIMENSIONS] + ["bookings_fact"]
 # ---------------------------------------------------------------------------------------------
 
 def clean_bookings(raw: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
-    """Parse both dates (one pattern per column; a value that does not fit fails), then drop exact copies."""
-    parsed = with_dates(raw, {
+    """Parse both dates, then drop exact copies."""
+    return drop_exact_copies(parse_dates(raw, date_format)).select(*BOOKING_COLUMNS)
+
+
+def parse_dates(raw: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
+    """Both dates parsed with one pattern; a value that does not fit fails."""
+    return with_dates(raw, {
         "travel_date": parse_date("travel_date", date_format, what="travel_date"),
         "booking_date": parse_date("booking_date", date_format, what="booking_date"),
     })
-    return drop_exact_copies(parsed).select(*BOOKING_COLUMNS)
 
 
 def read_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +133,8 @@ def _dimension_query(table: str):
     dim = next(d for d in DIMENSIONS if d.table == table)
 
     def query(spark: SparkSession, folder: str) -> DataFrame:
-        return build_dimension(read_clean(spark, folder), dim)
+        # copies of a booking add no member, so they need not be dropped first
+        return build_dimension(parse_dates(read_table(spark, folder, CRUISE_BOOKINGS)), dim)
 
     query.__name__ = f"{table}_dimension_query"
     query.__doc__ = f"The {table} dimension of the bookings star."
@@ -354,6 +359,32 @@ def duplicate_income_impact_query(spark: SparkSession, folder: str) -> DataFrame
     return duplicate_income_impact(read_table(spark, folder, CRUISE_BOOKINGS))
 
 
+def ship_nightly_occupancy(clean: DataFrame, ships: DataFrame) -> DataFrame:
+    """Cabins and guests aboard each ship on each night on which a booking is aboard.
+
+    A booking is aboard for ``nights`` nights from its travel date on; without a date or a
+    positive number of nights it never is. Bookings of a ship with the same date and length are
+    summed before they are spread over their nights, so the rows to spread grow with the calendar.
+    """
+    ship = next(d for d in DIMENSIONS if d.table == "ships")
+    sources = [s for s, _ in ship.attributes]
+    sums = ("bookings", "cabins_booked", "passengers")
+    stays = clean.where("nights >= 1 AND travel_date IS NOT NULL").groupBy(*sources, "travel_date", "nights").agg(
+        F.count(F.lit(1)).alias("bookings"), sum_or_zero("cabins").alias("cabins_booked"), sum_or_zero("passengers").alias("passengers"))
+    last = F.date_add("travel_date", F.col("nights").cast("int") - 1)
+    keyed = attach_key(stays, ships, ship.key, list(ship.attributes))
+    nightly = keyed.withColumn("night", F.explode(F.sequence("travel_date", last))).groupBy(
+        "id_ship", F.col("ship").alias("ship_name"), "night", F.col("ship_cabins").alias("total_cabins")).agg(
+        *[F.sum(c).cast("long").alias(c) for c in sums])
+    return nightly.select(
+        "id_ship", "ship_name", "night", *sums, "total_cabins", (F.col("total_cabins") - F.col("cabins_booked")).alias("free_cabins"),
+        (F.try_divide("cabins_booked", "total_cabins") * 100).alias("occupancy_pct"))
+
+
+def ship_nightly_occupancy_query(spark: SparkSession, folder: str) -> DataFrame:
+    return ship_nightly_occupancy(read_clean(spark, folder), booking_ships_query(spark, folder))
+
+
 def approx_booking_percentiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of each measure from bounded-memory sketches (rank error n / accuracy)."""
     probs = [0.5, 0.9, 0.99]

@@ -86,8 +86,12 @@ def _as_of(as_of: str | None) -> Column:
 
 def prepare_roster(roster: DataFrame, date_format: str = HIRE_DATE_FORMAT) -> DataFrame:
     """Cleaning steps 1-4: drop exact copies, normalize the flag, parse hire dates, strip text."""
-    df = drop_exact_copies(roster)
-    df = df.withColumn("active", capitalize_text(strip_text("active")))
+    return tidy_rows(drop_exact_copies(roster), date_format)
+
+
+def tidy_rows(roster: DataFrame, date_format: str = HIRE_DATE_FORMAT) -> DataFrame:
+    """Cleaning steps 2-4, for answers that copies of a row don't change, such as distinct names."""
+    df = roster.withColumn("active", capitalize_text(strip_text("active")))
     df = with_dates(df, {"hire_date": parse_date("hire_date", date_format, what="hire_date")})
     return df.withColumns({c: strip_text(c) for c in TEXT_COLUMNS})
 
@@ -160,11 +164,11 @@ def normalize(clean: DataFrame) -> dict[str, DataFrame]:
 
 
 def hr_departments_query(spark: SparkSession, folder: str) -> DataFrame:
-    return department_dimension(clean_roster_query(spark, folder))
+    return department_dimension(tidy_rows(read_table(spark, folder, STAFF_ROSTER)))
 
 
 def hr_branches_query(spark: SparkSession, folder: str) -> DataFrame:
-    return branch_dimension(clean_roster_query(spark, folder))
+    return branch_dimension(tidy_rows(read_table(spark, folder, STAFF_ROSTER)))
 
 
 def hr_employees_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,7 +315,7 @@ def hr_before_after_query(spark: SparkSession, folder: str) -> DataFrame:
 def hr_flag_values_query(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, STAFF_ROSTER)
     deduped = drop_exact_copies(raw)
-    clean = clean_roster(raw)
+    clean = prepare_roster(raw)
     stages = [("raw", deduped), ("clean", clean)]
     frames = [df.groupBy(F.col("active").alias("value_text")).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(stage).alias("stage"), "value_text", "rows") for stage, df in stages]
@@ -383,7 +387,7 @@ def correlation_report(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def overtime_rating_correlation_query(spark: SparkSession, folder: str) -> DataFrame:
-    return correlation_report(clean_roster_query(spark, folder), "overtime_hours", "rating")
+    return correlation_report(prepare_roster(read_table(spark, folder, STAFF_ROSTER)), "overtime_hours", "rating")
 
 
 def tenure_by_branch(clean: DataFrame) -> DataFrame:
@@ -396,7 +400,7 @@ def tenure_by_branch(clean: DataFrame) -> DataFrame:
 
 
 def tenure_by_branch_query(spark: SparkSession, folder: str) -> DataFrame:
-    return tenure_by_branch(clean_roster_query(spark, folder))
+    return tenure_by_branch(derive_costs(prepare_roster(read_table(spark, folder, STAFF_ROSTER))))
 
 
 def payroll_with_copies(roster: DataFrame) -> DataFrame:

@@ -13,14 +13,16 @@ the file, so the key of a member never depends on names that come later.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions import capitalize_text, parse_date_first_match, strip_text, title_text
 from tablewright.functions.dates import with_dates
-from tablewright.operators import attach_key, dense_keys, drop_exact_copies, number_bounded, sum_or_zero, top_k
+from tablewright.operators import ForeignKey, TableContract, attach_key, dense_keys, drop_exact_copies, number_bounded, sum_or_zero, top_k
+from tablewright.operators.contracts import table_violations
 from tablewright.operators.lookup import fits_broadcast
 from tablewright.session import in_parallel, materialize, new_output_dir
 from tablewright.sources.files import export_tables, read_csv_typed
@@ -119,7 +121,8 @@ def _dimension_query(table: str):
     dim = next(d for d in DIMENSIONS if d.table == table)
 
     def query(spark: SparkSession, folder: str) -> DataFrame:
-        return first_seen_dimension(read_clean(spark, folder), dim)
+        # a copy comes after the line it repeats, so it changes no member's first line
+        return first_seen_dimension(tidy_lines(read_table(spark, folder, STORE_RECEIPTS)), dim)
 
     query.__name__ = f"{table}_dimension_query"
     query.__doc__ = f"The {table} dimension of the sales star (first-seen keys)."
@@ -138,6 +141,7 @@ def sales_fact_query(spark: SparkSession, folder: str) -> DataFrame:
 def build_sales_star(spark: SparkSession, receipts: DataFrame, store_root: str) -> DataFrame:
     """Whole job: clean, build the star, publish the four tables together; rows per stored table."""
     star = sales_star(clean_sales(receipts))
+    star["sales_fact"] = materialize(star["sales_fact"])  # counted and written
     source = {n: df.count() for n, df in star.items()}
     stored = TableStore(spark, store_root).publish(star, STAR_TABLES, source)
     return spark.createDataFrame([(n, source[n], stored[n]) for n in STAR_TABLES],
@@ -148,6 +152,30 @@ def sales_star_build_query(spark: SparkSession, folder: str) -> DataFrame:
     return build_sales_star(spark, read_table(spark, folder, STORE_RECEIPTS), new_output_dir(spark, "sales_star"))
 
 
+def star_contracts() -> dict[str, tuple[TableContract, list[str]]]:
+    """The contract of each table of the sales star, and the rules that apply to it."""
+    every = ["columns", "primary_key", "not_null"]
+    contracts = {
+        d.table: (TableContract(
+            name=d.table, columns=[d.key, *d.attributes], key=d.key, optional=["customer_email", "category"],
+            unique_name=None if d.table == "customers" else d.attributes[0]), every + ["unique_name"] * (d.table != "customers"))
+        for d in DIMENSIONS}
+    fact = TableContract(
+        name="sales_fact", columns=FACT_COLUMNS, key="sale_id", foreign_keys=[ForeignKey(d.key, d.table, d.key) for d in DIMENSIONS],
+        row_rules={"lower_bound": [F.col("quantity") <= 0, *[F.col(c) < 0 for c in ("unit_price", "discount_rate", "total")]]})
+    return contracts | {"sales_fact": (fact, every + ["foreign_key", "lower_bound"])}
+
+
+def star_violations(star: dict[str, DataFrame]) -> DataFrame:
+    """Violating rows per table and rule that applies to it, zeros included."""
+    counts = [table_violations(contract, star[name], star, rules) for name, (contract, rules) in star_contracts().items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def sales_star_load_violations_query(spark: SparkSession, folder: str) -> DataFrame:
+    return star_violations(sales_star(read_clean(spark, folder)))
+
+
 # Folder names of the exported star.
 EXPORT_NAMES = {"customers": "customers_dim", "branches": "branches_dim", "products": "products_dim",
                 "sales_fact": "sales_fact"}
@@ -229,6 +257,31 @@ def approx_distinct_customers_query(spark: SparkSession, folder: str) -> DataFra
     return approx_distinct_customers(read_clean(spark, folder))
 
 
+def products_bought_together(clean: DataFrame) -> DataFrame:
+    """Pairs of products on one ticket, and how much more often they meet there than by chance.
+
+    Of lines with the same ``sale_id`` the last one counts. A ticket is all lines whose
+    ``sale_id`` is equal up to its last dash. Tickets with the same set of products are counted
+    before pairs are formed, so a common basket is paired once.
+    """
+    lines = clean.groupBy("sale_id").agg(F.max_by(F.struct("product"), "line_no").alias("line"))
+    ticket = F.regexp_replace("sale_id", r"(?s)-[^-]*\z", "").alias("ticket")
+    tickets = lines.select(ticket, "line.product").groupBy("ticket").agg(F.sort_array(F.collect_set("product")).alias("basket"))
+    baskets = materialize(tickets.groupBy("basket").agg(F.count(F.lit(1)).alias("n")))
+    total = baskets.agg(F.sum("n")).first()[0] or 0
+    single = baskets.select(F.explode("basket").alias("product"), "n").groupBy("product").agg(F.sum("n").alias("n"))
+    later = lambda a, i: F.transform(F.slice("basket", i + 2, F.size("basket")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))
+    pairs = baskets.select(F.explode(F.flatten(F.transform("basket", later))).alias("p"), "n").groupBy("p.product_a", "p.product_b").agg(
+        F.sum("n").alias("tickets"))
+    out = pairs.join(single.toDF("product_a", "tickets_a"), "product_a").join(single.toDF("product_b", "tickets_b"), "product_b")
+    lift = F.col("tickets") * F.lit(float(total)) / (F.col("tickets_a").cast("double") * F.col("tickets_b"))
+    return out.select("product_a", "product_b", "tickets", "tickets_a", "tickets_b", lift.alias("lift"))
+
+
+def products_bought_together_query(spark: SparkSession, folder: str) -> DataFrame:
+    return products_bought_together(read_clean(spark, folder))
+
+
 def read_receipts_csv(spark: SparkSession, paths) -> DataFrame:
     """Receipt lines from CSV files: declared types (dates stay text), tokens as null, bad numbers fail."""
     return read_csv_typed(spark, paths, RECEIPT_SCHEMA)
