@@ -414,8 +414,9 @@ def payroll_with_copies(roster: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_payroll_impact(roster: DataFrame, as_of: str | None = None) -> DataFrame:
-    clean = clean_roster(roster, as_of)
+def duplicate_payroll_impact(roster: DataFrame, as_of: str | None = None, clean: DataFrame | None = None) -> DataFrame:
+    """Payroll with and without copies; ``clean`` is the cleaned ``roster`` if it is at hand."""
+    clean = clean_roster(roster, as_of) if clean is None else clean
     with_copies = payroll_with_copies(roster).withColumn("_k", F.lit(1))
     without = active_payroll_total(clean).select(
         F.col("all_employees").alias("rows_after"), F.col("total_payroll").alias("payroll_without_duplicates")
@@ -457,11 +458,15 @@ def bucket_summary(labeled: DataFrame, label: str, value: str, labels: Sequence[
     ).orderBy("position")
 
 
-def salary_quartiles_query(spark: SparkSession, folder: str) -> DataFrame:
-    labeled = salary_quartile_labels(clean_roster_query(spark, folder))
+def salary_quartiles(labeled: DataFrame) -> DataFrame:
+    """Headcount and salary range of each quartile, always four rows."""
     return bucket_summary(labeled, "quartile", "base_salary", QUARTILES, "employees", "min_salary", "max_salary")
 
 
+def salary_quartiles_query(spark: SparkSession, folder: str) -> DataFrame:
+    return salary_quartiles(salary_quartile_labels(clean_roster_query(spark, folder)))
+
+
 def top_quartile_departments(labeled: DataFrame) -> DataFrame:
     """Headcount in the top salary quartile per department, most first."""
     top = labeled.where((F.col("quartile") == QUARTILES[-1]) & F.col("department").isNotNull())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 STAFF_ROSTER = "staff_roster"
+STAFF_ROSTER_UPDATE = "staff_roster_update"
 CRUISE_BOOKINGS = "cruise_bookings"
 STORE_RECEIPTS = "store_receipts"
 

@@ -4,10 +4,10 @@ Revenue per branch: lines are de-duplicated (equal in everything but ``line_no``
 all lines seen so far, tidied as in the batch job, appended to a cleaned-lines folder, and a
 second stream keeps one running row per (branch, branch_city).
 
-Incremental star: lines must arrive in ``line_no`` order. A streaming aggregation keyed on the
-line content (everything but ``line_no``) keeps the first line number of each distinct line;
-in update mode each micro-batch hands over the lines it touched, and a line is new exactly
-when its first line number is above the highest one committed before. New lines are tidied;
+Incremental star: lines may arrive in any order. A streaming aggregation keyed on the line
+content (everything but ``line_no``) keeps the times of the first and the last batch that had
+it; in update mode each micro-batch hands over the lines it touched, and a line is new exactly
+when both times are equal. New lines are tidied;
 customers, branches and products not stored yet get the next keys of their dimension in order
 of first line; fact lines carry the keys. Every batch writes its own folders and then a commit
 marker, so readers only see whole batches, a replayed batch overwrites its own folders, and a
