@@ -92,12 +92,13 @@ class IncrementalStar:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _commits(self) -> list:
+    def _last_batch(self) -> int | None:
+        """The highest committed batch; batches are committed in order, so all up to it are."""
         try:
-            return self.spark.read.schema("batch_id long").json(f"{self.root}/commits").collect()
+            return self.spark.read.schema("batch_id long").json(f"{self.root}/commits").agg(F.max("batch_id")).first()[0]
         except Exception as exc:  # nothing committed yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
+                return None
             raise
 
     def _empty(self, table: str) -> DataFrame:
@@ -107,19 +108,20 @@ class IncrementalStar:
         fields = [T.StructField(dim.key, T.LongType())] + [self.schema[a] for a in dim.attributes]
         return self.spark.createDataFrame([], T.StructType(fields))
 
-    def read(self, table: str, commits: list | None = None) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         """A table as of the committed batches."""
-        commits = self._commits() if commits is None else commits
-        if not commits:
+        return self._read(table, self._last_batch())
+
+    def _read(self, table: str, last: int | None) -> DataFrame:
+        if last is None:
             return self._empty(table)
         sub = "fact" if table == "sales_fact" else f"dims/{table}"
         stored = self.spark.read.parquet(f"{self.root}/{sub}")
-        ids = [r["batch_id"] for r in commits]
-        return stored.where(F.col("batch").isin(ids)).drop("batch").select(*self._empty(table).columns)
+        return stored.where(F.col("batch") <= last).select(*self._empty(table).columns)
 
     def apply(self, emitted: DataFrame, batch_id: int) -> None:
-        commits = self._commits()
-        if any(r["batch_id"] == batch_id for r in commits):
+        last = self._last_batch()
+        if last is not None and batch_id <= last:
             return
         emitted = emitted.persist()
         try:
@@ -127,7 +129,7 @@ class IncrementalStar:
             lines = lines.persist()
             dims = {}
             for dim in DIMENSIONS:
-                known = self.read(dim.table, commits)
+                known = self._read(dim.table, last)
                 start = known.agg(F.max(dim.key)).first()[0] or 0
                 first = lines.groupBy(*dim.attributes).agg(F.min("line_no").alias("_first_line"))
                 cond = reduce(lambda a, b: a & b, [first[a].eqNullSafe(known[a]) for a in dim.attributes])

@@ -7,6 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.sources.tables import table_path
 
+#: State lies on disk, so that a stream may remember more rows than fit an executor's memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition takes megabytes while empty
+}
+
 
 def stream_source_path(path: str) -> str:
     """A path pattern the file stream source accepts for a table stored as one file or one folder.
@@ -31,11 +38,20 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     """Process everything available now, in as many batches as the source limits allow, then stop.
 
     Progress is kept in ``checkpoint``: starting again with the same folder continues after
-    the last committed batch. A failure inside a batch fails the call.
+    the last committed batch, with the kind of state it began with. A failure inside a batch
+    fails the call.
     """
     if name:
         writer = writer.queryName(name)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    conf = SparkSession.active().conf
+    before = {k: conf.get(k, None) for k in STATE_SETTINGS}
+    try:
+        for k, v in STATE_SETTINGS.items():
+            conf.set(k, v)
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()  # copies the settings
+    finally:
+        for k, v in before.items():
+            conf.unset(k) if v is None else conf.set(k, v)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
