@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import dense_keys, enforce
+from tablewright.operators.lookup import broadcast_if_small
 from tablewright.plans.hr import (
     ROSTER_COLUMNS,
     STORED_TYPES,
@@ -62,7 +63,7 @@ def merge_extract(spark: SparkSession, store_root: str, extract: DataFrame) -> D
     require_one_row_each(heads, "department_name", "departments with several heads in one extract")
 
     new_heads = heads.select(F.col("department_name").alias("_name"), F.col("department_head").alias("_head"))
-    departments = before["departments"].join(F.broadcast(new_heads), F.col("department_name").eqNullSafe(F.col("_name")), "left")
+    departments = before["departments"].join(broadcast_if_small(new_heads), F.col("department_name").eqNullSafe(F.col("_name")), "left")
     departments = departments.withColumn("department_head", F.coalesce("_head", "department_head")).drop("_name", "_head")
     model = {
         "departments": materialize(with_new_names(departments, heads, "id_department", "department_name")),
