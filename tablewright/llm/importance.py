@@ -1,9 +1,9 @@
 """Choosing documents that read like good ones, by importance resampling.
 
-Two models count hashed n-grams of bytes: one over texts labelled good, the target, and one over
-the whole corpus, the raw text. A document's importance is the ratio of its likelihoods under
-both, as the mean over its n-grams counted ``EVIDENCE`` times, so that long texts don't drown
-the noise. The sample takes documents without repetition with chances in proportion to the
+Two models count hashed n-grams: runs of four bytes, words, and pairs of words. One counts texts
+labelled good, the target, and one the whole corpus, the raw text. A document's importance is the
+ratio of its likelihoods under both, as the mean over its n-grams counted ``EVIDENCE`` times, so
+that long texts don't drown the noise. Each kind of n-gram weighs the same, few as words are. The sample takes documents without repetition with chances in proportion to the
 ratio: each log-ratio gets Gumbel noise, and the k highest are taken. k is the number of
 documents that pass a threshold found on labelled documents which the target model has not seen.
 """
@@ -27,21 +27,46 @@ BUCKET_BITS, GRAM_BYTES = 16, 4
 MOST_LABELLED = 100_000
 #: Observations that a bucket's ratio is drawn towards 1 with, so rare n-grams decide nothing.
 PRIOR = 4.0
-#: N-grams that a text's mean log-ratio counts for, and that are added to a text as neutral ones.
-EVIDENCE, NEUTRAL = 200, 30
+#: N-grams that a text's mean log-ratio counts for.
+EVIDENCE = 200
+#: Neutral n-grams added to a text: runs of bytes, words, and pairs of words.
+NEUTRAL = (30, 6, 6)
+BUCKETS = len(NEUTRAL) << BUCKET_BITS
+#: An odd factor that spreads values over all high bits, and the base of the words' hashes with its inverse.
+SPREAD, BASE, INVERSE = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B), np.uint32(pow(0x85EBCA6B, -1, 1 << 32))
 #: Share of good held-out documents below which the threshold lies.
 MOST_GOOD_LOST = 0.002
 GOOD, GOOD_HELD, BAD = 1, 2, 3
 
 
-def hashed_grams(text: bytes) -> np.ndarray:
-    """The bucket of each run of four bytes; a shorter text has none."""
+def _buckets(hashes: np.ndarray, kind: int) -> np.ndarray:
+    return (hashes * SPREAD >> np.uint32(32 - BUCKET_BITS)).astype(np.int64) + (kind << BUCKET_BITS)
+
+
+def _hashed_words(b: np.ndarray) -> np.ndarray:
+    """A hash of each run of anything but ASCII white space: its bytes as digits of a number."""
+    inside = (b != 32) & ((b < 9) | (b > 13))
+    starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+    if not len(starts):
+        return np.zeros(0, np.uint32)
+    digits = np.multiply.accumulate(np.full(len(b), BASE), dtype=np.uint32)
+    digits *= (b + np.uint32(1)) * inside
+    words = np.add.reduceat(digits, starts, dtype=np.uint32) * np.power(INVERSE, starts.astype(np.uint32))
+    return (words ^ words >> np.uint32(15)) * SPREAD
+
+
+def hashed_grams(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets of each run of four bytes, each word and each pair of words.
+
+    All pairs of a word with itself share a bucket: each such word may be rare, repeating one is not.
+    """
     b = np.frombuffer(text, np.uint8).astype(np.uint32)
-    n = len(b) - GRAM_BYTES + 1
-    if n < 1:
-        return np.zeros(0, np.int64)
-    grams = b[:n] | b[1:n + 1] << np.uint32(8) | b[2:n + 2] << np.uint32(16) | b[3:n + 3] << np.uint32(24)
-    return (grams * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS)).astype(np.int64)
+    n = max(0, len(b) - GRAM_BYTES + 1)
+    runs = b[:n] | b[1:n + 1] << np.uint32(8) | b[2:n + 2] << np.uint32(16) | b[3:n + 3] << np.uint32(24) if n else b[:0]
+    words = _hashed_words(b)
+    first, second = words[:-1], words[1:]
+    pairs = np.where(first == second, np.uint32(0), (first ^ first >> np.uint32(15)) * SPREAD + second)
+    return _buckets(runs, 0), _buckets(words ^ words >> np.uint32(15), 1), _buckets(pairs ^ pairs >> np.uint32(15), 2)
 
 
 def _texts(column: pa.Array) -> Iterator[bytes]:
@@ -65,8 +90,10 @@ class Sample:
     least: float = -np.inf
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        grams = (hashed_grams(t) for t in _texts(texts))
-        return np.array([EVIDENCE * self.ratios[g].sum() / (len(g) + NEUTRAL) for g in grams], float)
+        def mean(text: bytes) -> float:
+            return sum(self.ratios[g].sum() / (len(g) + n) for g, n in zip(hashed_grams(text), NEUTRAL)) / len(NEUTRAL)
+
+        return np.array([EVIDENCE * mean(t) for t in _texts(texts)], float)
 
 
 def label_sample(labels: DataFrame) -> DataFrame:
@@ -86,10 +113,12 @@ def with_folds(docs: DataFrame, folds: DataFrame) -> DataFrame:
 def fit_ratios(rows: DataFrame) -> np.ndarray:
     """Log-ratio of target to raw frequency for each bucket, from counts over all rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+        counts = np.zeros((2, BUCKETS), np.int64)
         for batch in slices(batches, "text"):
             for text, fold in zip(_texts(batch.column("text")), batch.column("fold").to_pylist()):
-                found = np.bincount(hashed_grams(text), minlength=1 << BUCKET_BITS) if len(text) > 1 << 14 else hashed_grams(text)
+                found = np.concatenate(hashed_grams(text))
+                if len(text) > 1 << 14:
+                    found = np.bincount(found, minlength=BUCKETS)
                 for i in (0, 1) if fold == GOOD else (0,):
                     if len(text) > 1 << 14:
                         counts[i] += found
@@ -99,11 +128,12 @@ def fit_ratios(rows: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in counts)], names=["bucket", "raw", "target"])
 
     sums = rows.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect()
-    raw, target = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
+    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for bucket, r, t in sums:
         raw[bucket], target[bucket] = r, t
-    expected = raw * target.sum() / max(1, raw.sum())
-    return np.log((target + PRIOR) / (expected + PRIOR))
+    raw, target = raw.reshape(len(NEUTRAL), -1), target.reshape(len(NEUTRAL), -1)
+    expected = raw * target.sum(axis=1, keepdims=True) / np.maximum(1, raw.sum(axis=1, keepdims=True))
+    return np.log((target + PRIOR) / (expected + PRIOR)).ravel()
 
 
 def threshold(good: np.ndarray, bad: np.ndarray) -> float:
@@ -118,7 +148,7 @@ def threshold(good: np.ndarray, bad: np.ndarray) -> float:
 def score_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Sample]:
     """``doc_id, log_ratio, kept`` of every row, and the sample's model and limit.
 
-    A null or very short text has a log-ratio of 0. Without good and bad labels all are kept.
+    A null or empty text has a log-ratio of 0. Without good and bad labels all are kept.
     """
     rows = with_folds(docs, label_sample(labels))
     sample = Sample(fit_ratios(rows))
