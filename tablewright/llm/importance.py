@@ -34,7 +34,7 @@ NEUTRAL = (30, 6, 6)
 BUCKETS = len(NEUTRAL) << BUCKET_BITS
 #: An odd factor that spreads values over all high bits, and the base of the words' hashes with its inverse.
 SPREAD, BASE, INVERSE = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B), np.uint32(pow(0x85EBCA6B, -1, 1 << 32))
-#: Share of good held-out documents below which the threshold lies.
+#: Share of good held-out documents that may lie below the threshold.
 MOST_GOOD_LOST = 0.002
 GOOD, GOOD_HELD, BAD = 1, 2, 3
 
@@ -137,12 +137,15 @@ def fit_ratios(rows: DataFrame) -> np.ndarray:
 
 
 def threshold(good: np.ndarray, bad: np.ndarray) -> float:
-    """A limit a third of the way from the lowest good held-out scores to the bad ones below them."""
+    """The limit with most bad held-out scores below it, and a share of ``MOST_GOOD_LOST`` of the good ones at most.
+
+    It lies halfway between the lowest good score that must stay and the next bad one below.
+    """
     if not len(good) or not len(bad):
         return -np.inf
-    lowest = np.quantile(good, MOST_GOOD_LOST)
+    lowest = np.quantile(good, MOST_GOOD_LOST, method="lower")
     worse = bad[bad < lowest]
-    return float(lowest + (np.median(worse) - lowest) / 3) if len(worse) else -np.inf
+    return float((lowest + worse.max()) / 2 if len(worse) else lowest)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Sample]:
