@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.frames import documents, drop_ids, fresh_name, store
+from tablewright.llm.frames import documents, keep_rows, store
 from tablewright.operators.lookup import broadcast_if_small
 from tablewright.session import new_output_dir
 from tablewright.streaming.runner import run_available
@@ -122,17 +122,11 @@ def _by_bytes(rows: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Of equal texts the document with the smallest id stays, with all its columns.
 
-    Rows that repeat an id and its text count as one document; a row with a null id stays.
+    One row stays for each text, also if an id is repeated, has several texts or is null.
     """
-    found = exact_duplicates(docs)
-    out = drop_ids(docs, found.where("keep_id <> doc_id").select("doc_id"))
-    repeated = found.where("keep_id = doc_id AND NOT kept").select("doc_id").distinct()
-    if repeated.isEmpty():
-        return out
-    key = fresh_name("repeated_id", docs.columns)
-    repeated = repeated.toDF(key)
-    again = out.join(repeated, out["doc_id"] == repeated[key], "left_semi")
-    return drop_ids(out, repeated).union(again.dropDuplicates(["doc_id"]))
+    stays = F.col("keep_id").eqNullSafe(F.col("doc_id"))
+    fates = exact_duplicates(docs).select("doc_id", F.unhex("text_sha256").alias("mark"), stays.alias("stays"))
+    return keep_rows(docs, fates, lambda text: sha256(normal_text(text)))
 
 
 def exactly_duplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.lookup import broadcast_if_small
-from tablewright.session import new_output_dir
+from tablewright.session import materialize, new_output_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -51,6 +51,29 @@ def drop_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFra
     return docs.join(ids, docs[id_col] == ids[key], "left_anti")
 
 
+def keep_rows(docs: DataFrame, fates: DataFrame, mark: Callable[[Column], Column]) -> DataFrame:
+    """The rows of ``docs`` that stay by ``fates(doc_id, mark, stays)``, one of each id and mark.
+
+    ``fates`` has every row of ``docs``, and ``mark`` computes a text's mark. An id alone tells the
+    fate of its rows unless some of them stay and it has several, or it is null; only such rows are marked.
+    """
+    ids = fates.groupBy("doc_id").agg(F.count("*").alias("n"), F.count_if("stays").alias("n_stay"))
+    ids = materialize(ids.where("n_stay < n OR n > 1"))
+    out = drop_ids(docs, ids.select("doc_id"))
+    unclear = ids.where("n_stay > 0 AND n > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("unclear_id"))
+    if unclear.isEmpty():
+        return out
+    if not unclear.where("unclear_id IS NULL").isEmpty():
+        out = out.where(docs["doc_id"].isNotNull())
+    own, key_id, key_mark = (fresh_name(c, docs.columns) for c in ("own_mark", "kept_id", "kept_mark"))
+    staying = fates.where("stays").join(unclear, F.col("doc_id").eqNullSafe(F.col("unclear_id")), "left_semi")
+    staying = staying.select(F.col("doc_id").alias(key_id), F.col("mark").alias(key_mark)).distinct()
+    unclear = broadcast_if_small(unclear.toDF(key_id))
+    again = docs.join(unclear, docs["doc_id"].eqNullSafe(unclear[key_id]), "left_semi").withColumn(own, mark(F.col("text")))
+    again = again.join(staying, F.col("doc_id").eqNullSafe(F.col(key_id)) & (F.col(own) == F.col(key_mark)), "left_semi")
+    return out.union(again.dropDuplicates(["doc_id", own]).drop(own))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices whose ``column`` holds about ``most_bytes``, one row at least.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
-from tablewright.llm.frames import WORD, documents, drop_ids, slices
+from tablewright.llm.frames import WORD, documents, keep_rows, slices
 from tablewright.session import materialize
 
 BITS, SEED = 64, 42
@@ -213,6 +213,23 @@ def _spanning_links(table: pa.Table, order: list[str], edges: list[int], budget:
     return pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(node[trie.label[moved]])], names=["a", "b"])
 
 
+def _grouped(prints: DataFrame, most_bits: int = MOST_BITS, most_in_block: int = MOST_IN_BLOCK) -> DataFrame:
+    """``doc_id, bits, component_id, keep_bits`` of each row of ``prints(doc_id, bits)``.
+
+    The row with the last two as its id and fingerprint stands for the component.
+    """
+    distinct = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies")))
+    groups = connected_components(linked_fingerprints(distinct, most_bits, most_in_block))
+    united = distinct.join(groups.withColumnRenamed("node", "bits"), "bits")
+    first = F.min(F.struct(F.col("least_id").isNull().alias("unnamed"), F.col("least_id").alias("component_id"), F.col("bits").alias("keep_bits")))
+    least = united.groupBy("component").agg(first.alias("first")).select("component", "first.component_id", "first.keep_bits")
+    shared = united.join(least, "component").select("bits", "component_id", "keep_bits")
+    alone = distinct.where("copies > 1").join(groups, F.col("bits") == F.col("node"), "left_anti")
+    components = shared.union(alone.select("bits", "least_id", "bits"))
+    return prints.join(components, "bits", "left").select(
+        "doc_id", "bits", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("keep_bits", "bits").alias("keep_bits"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_each: int = SHINGLE_WORDS, most_bits: int = MOST_BITS,
     most_in_block: int = MOST_IN_BLOCK,
@@ -222,24 +239,19 @@ def near_duplicates(
     The component is the smallest id reachable over links, null if all its ids are null. A null
     text has no words, and texts without words share the fingerprint zero. Repeated rows stay.
     """
-    prints = materialize(fingerprints(docs, id_col, text_col, words_each))
-    distinct = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies")))
-    groups = connected_components(linked_fingerprints(distinct, most_bits, most_in_block))
-    united = distinct.join(groups.withColumnRenamed("node", "bits"), "bits")
-    least = united.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    shared = united.join(least, "component").select("bits", "component_id")
-    alone = distinct.where("copies > 1").join(groups, F.col("bits") == F.col("node"), "left_anti")
-    components = shared.union(alone.select("bits", "least_id"))
-    out = prints.join(components, "bits", "left")
-    return out.select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
-        F.coalesce("component_id", "doc_id").alias("component_id"))
+    out = _grouped(materialize(fingerprints(docs, id_col, text_col, words_each)), most_bits, most_in_block)
+    return out.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each component stays, the one with the smallest id; all columns are kept."""
-    groups = near_duplicates(docs)
-    return drop_ids(docs, groups.where("component_id <> doc_id").select("doc_id"))
+    """One document of each component stays, the one with the smallest id; all columns are kept.
+
+    That is one row also if an id is repeated, has several texts or is null.
+    """
+    groups = _grouped(materialize(fingerprints(docs)))
+    stays = F.col("component_id").eqNullSafe(F.col("doc_id")) & (F.col("bits") == F.col("keep_bits"))
+    bits = F.udf(lambda text: np.array([fingerprint(text)], np.uint64).view(np.int64)[0].item(), "long")
+    return keep_rows(docs, groups.select("doc_id", F.col("bits").alias("mark"), stays.alias("stays")), bits)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
