@@ -4,7 +4,8 @@ Assignments of passwords and keys, access key ids and long hexadecimal strings a
 reported. Other long strings of mixed characters may be keys as well, or checksums, identifiers
 and examples that everybody copies. For these the whole corpus decides: each candidate's hash
 is counted over distinct documents and distinct owners, and one that stays with few owners is
-reported, while a widely copied one is not.
+reported, while a widely copied one is not. Both counts stand beside each reported string, so
+one that a single owner copied into thousands of documents differs from a key found once.
 """
 
 from __future__ import annotations
@@ -79,6 +80,7 @@ def scan_secrets(
 ) -> DataFrame:
     """Secrets of every row: counts and digest of the base kinds, all spans, and how many look live or copied.
 
+    ``spread`` has ``repositories:owners`` of each span's string, in the order of ``spans``.
     A document counts as a repository and its source as the owner. A null text is an empty one,
     and null sources are one owner. Repeated rows are reported each.
     """
@@ -92,14 +94,16 @@ def scan_secrets(
     found = every.select("row", "owner", F.explode(F.concat("base", "extra")).alias("span"))
     owners = ownership(found.select(F.col("row").alias("repository"), "owner", F.col("span.hash").alias("hash")))
     copied = F.col("owners") >= example_owners
+    reported = F.struct("span.start", "span.kind", "span.end", "repositories", "owners")
     judged = found.join(owners, F.col("span.hash") == F.col("hash")).groupBy("row").agg(
-        F.collect_list(F.when(~copied & (F.col("span.kind") >= len(BASE)), F.col("span"))).alias("added"),
+        F.collect_list(F.when(~copied | (F.col("span.kind") < len(BASE)), reported)).alias("reported"),
         F.count_if(~copied).alias("n_owned"), F.count_if(copied).alias("n_copied"))
     out = every.join(judged, "row", "left")
     return out.select(
         "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in BASE], F.sha2(written(F.col("base")), 256).alias("base_sha256"),
-        written(F.concat("base", F.coalesce("added", F.array().cast(SPAN)))).alias("spans"),
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_owned", "n_copied")])
+        F.coalesce(written(F.col("reported")), F.lit("")).alias("spans"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_owned", "n_copied")],
+        F.concat_ws(",", F.transform(F.array_sort("reported"), lambda s: F.concat_ws(":", s["repositories"], s["owners"]))).alias("spread"))
 
 
 def scanned_documents(spark: SparkSession, folder: str) -> DataFrame:
