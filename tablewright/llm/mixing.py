@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.frames import documents, fresh_name, word_count
 from tablewright.operators.lookup import broadcast_if_small
+from tablewright.operators.ordering import dense_keys
 from tablewright.session import materialize
 
 WEIGHTS, MOST_COPIES = (5, 2, 1), 3
@@ -30,18 +31,23 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most_co
     excess by weight: in order of that limit over weight, the sources before some place are at
     their limit and those from there on share what is left.
     """
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    listed = sizes.select(
-        "source", "source_size", F.get(F.array(*map(F.lit, weights)), F.pmod(turn, F.lit(len(weights)))).cast("double").alias("weight"))
+    numbered = dense_keys(sizes.select("source", "source_size"), [F.col("source").asc_nulls_last()], "turn")
+    turn = F.col("turn") - 1
+    listed = numbered.select(
+        "source", "source_size", F.get(F.array(*map(F.lit, weights)), F.pmod(turn, F.lit(len(weights))).cast("int")).cast("double").alias("weight"),
+        F.lit(0).alias("all"))
     limit = F.col("source_size") * most_copies
-    order = Window.orderBy(limit / F.col("weight"), F.col("source").asc_nulls_last())
-    so_far = order.rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    left = F.sum("source_size").over(everything) - F.coalesce(F.sum(limit).over(so_far), F.lit(0))
-    level = left / F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-    levels = listed.withColumn("level", level).withColumn("limit", limit)
+    place = limit / F.col("weight")
+    # sums from the last place backwards: the rows after each one, then itself
+    order = [place.desc(), F.col("source").desc_nulls_first()]
+    after = running_total(listed, "all", order, "source_size").withColumnRenamed("before", "size_after")
+    after = running_total(after, "all", order, "weight").withColumnRenamed("before", "weight_after")
+    everything = sizes.agg(F.sum("source_size")).first()[0] or 0
+    earlier = F.lit(everything) - F.col("size_after") - F.col("source_size")
+    level = (F.lit(everything) - earlier * most_copies) / (F.col("weight_after") + F.col("weight"))
+    levels = materialize(after.withColumn("level", level).withColumn("limit", limit))
     free = F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.col("level"))
-    shared = levels.withColumn("shared", F.max(free).over(everything))
+    shared = levels.withColumn("shared", F.lit(levels.agg(F.max(free)).first()[0]).cast("double"))
     target = F.least(F.col("limit").cast("double"), F.coalesce(F.col("shared") * F.col("weight"), F.col("limit").cast("double")))
     return shared.select("source", "source_size", target.alias("target"))
 
