@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.frames import documents, slices, store
-from tablewright.operators.lookup import broadcast_if_small, fits_broadcast
+from tablewright.operators.lookup import broadcast_if_small
 
 LEAST_BYTES, GRAM = 400, 128
 #: Strings handled at once while places are chosen, and different pieces of a gram that one task compares.
@@ -182,10 +182,10 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _with_texts(rows: DataFrame, listed: DataFrame, columns: str, how: str) -> DataFrame:
     """``rows`` of texts joined with the values that ``listed`` has for them, as an array ``found``.
 
-    The texts stay in place as long as the list is small enough to go to every task.
+    Both sides are dealt by text, whatever their size: most texts of a large corpus have some.
     """
     per_text = listed.groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest")).agg(F.collect_list(F.struct(*columns.split())).alias("found"))
-    per_text = F.broadcast(per_text) if fits_broadcast(listed) else per_text
+    per_text = per_text.hint("merge")
     return rows.join(per_text, rows["id"].eqNullSafe(per_text["_id"]) & (rows["digest"] == per_text["_digest"]), how).drop("_id", "_digest")
 
 
