@@ -62,7 +62,8 @@ def outside_int32(col: str) -> Column:
     return (F.col(col) < F.lit(-(2**31))) | (F.col(col) > F.lit(2**31 - 1))
 
 
-def _any(preds: Sequence[Column]) -> Column:
+def any_of(preds: Sequence[Column]) -> Column:
+    """Whether any of the predicates is true."""
     return reduce(lambda a, b: a | b, preds) if preds else F.lit(False)
 
 
@@ -92,11 +93,11 @@ def table_violations(
 
     required = [c for c in expected if c in present and c not in set(contract.optional)]
     counted = {
-        "not_null": _count_true(_any([F.col(c).isNull() for c in required])),
-        "foreign_key": _count_true(_any(fk_flags)) if fk_flags else F.lit(0),
+        "not_null": _count_true(any_of([F.col(c).isNull() for c in required])),
+        "foreign_key": _count_true(any_of(fk_flags)) if fk_flags else F.lit(0),
     }
     for rule, preds in contract.row_rules.items():
-        counted[rule] = _count_true(_any(list(preds)))
+        counted[rule] = _count_true(any_of(list(preds)))
     row_counts = checks.agg(*[v.cast("long").alias(k) for k, v in counted.items()])
 
     parts = []
@@ -138,6 +139,12 @@ def model_violations(
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def broken_rules(rules: Mapping[str, Column]) -> Column:
+    """Names of the rules that a row breaks, in alphabetical order; ``rules`` are true for a violating row, null passes."""
+    names = [F.when(rules[name], F.lit(name)) for name in sorted(rules)]
+    return F.array_compact(F.array(*names)) if names else F.array().cast("array<string>")
+
+
 def enforce(violations: DataFrame) -> None:
     """Raise ``ContractViolation`` naming every rule with a violation; the input is a small table."""
     failed = [(r["table_name"], r["rule"], int(r["violations"])) for r in violations.collect() if r["violations"]]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.lookup import broadcast_if_small
 from tablewright.operators.quantiles import exact_quantiles, quantile_values
+from tablewright.session import materialize
 
 
 def fill_with_group_median(
@@ -21,27 +22,22 @@ def fill_with_group_median(
 
     Rows whose group is null, or whose group has no value at all, get no group median. With
     ``fallback`` they then take the exact median of the whole column *after* the group fill,
-    imputed values included. With ``source`` set, a column of that name tells where each filled
-    value came from: ``group_label`` for a group median, ``'overall'`` for the fallback; rows
-    that were not missing get null.
+    imputed values included; without any value they stay null. With ``source`` set, a column of
+    that name tells where a missing value's fill came from: ``group_label`` for a group median,
+    ``'overall'`` for every other missing value; rows that were not missing get null.
 
-    ``df`` is read several times (group medians, overall median, the fill itself); pass a
-    materialized table when it is expensive to recompute.
+    ``df`` is counted once, as rows per group and value. Both medians come from that table: for the
+    second one, each group's missing values count as the group's median.
     """
-    medians = exact_quantiles(df.where(F.col(group).isNotNull()), value, [0.5], by=[group], names=["_gm"])
-    medians = broadcast_if_small(medians.select(F.col(group).alias("_g"), "_gm"))
-    joined = df.join(medians, F.col(group) == F.col("_g"), "left")
+    counts = materialize(df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_rows")))
+    medians = exact_quantiles(counts.where(F.col(group).isNotNull()), value, [0.5], by=[group], names=["_gm"], weight="_rows")
+    medians = materialize(medians.select(F.col(group).alias("_g"), "_gm"))
     missing = F.col(value).isNull()
-    filled = joined.withColumn("_was_missing", missing).withColumn(value, F.coalesce(F.col(value), F.col("_gm")))
-    overall = None
+    filled = F.coalesce(F.col(value), F.col("_gm"))
     if fallback:
-        overall = quantile_values(filled, value, [0.5])[0]
-        filled = filled.withColumn(value, F.coalesce(F.col(value), F.lit(overall).cast("double")))
+        after = counts.join(medians, F.col(group) == F.col("_g"), "left").select(filled.alias(value), "_rows")
+        filled = F.coalesce(filled, F.lit(quantile_values(after, value, [0.5], weight="_rows")[0]).cast("double"))
+    columns = {value: filled}
     if source:
-        filled = filled.withColumn(
-            source,
-            F.when(~F.col("_was_missing"), F.lit(None).cast("string"))
-            .when(F.col("_gm").isNotNull(), F.lit(group_label))
-            .when(F.col(value).isNotNull(), F.lit("overall")),
-        )
-    return filled.drop("_g", "_gm", "_was_missing")
+        columns[source] = F.when(missing, F.when(F.col("_gm").isNotNull(), F.lit(group_label)).otherwise(F.lit("overall")))
+    return df.join(broadcast_if_small(medians), F.col(group) == F.col("_g"), "left").withColumns(columns).drop("_g", "_gm")

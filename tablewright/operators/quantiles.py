@@ -2,15 +2,12 @@
 
 Values are first counted per (group, value) with map-side partial aggregation, so a hot group
 with many copies of few values shrinks before any shuffle; the counts are checkpointed, so the
-input is scanned once. When no group has more than
-``ONE_PASS_DISTINCT`` distinct values (checked with a count), one aggregation with Spark's
-exact ``percentile`` over those weighted values answers directly. Otherwise the counted values are then
-range-partitioned on (group, value): a group with many distinct values spans several
-partitions instead of landing whole in one task. Each row learns how many values precede it
-from a running sum inside its partition plus a per-partition offset (one small row per
-partition and group). The values at the two ranks around each requested position are then
-interpolated linearly between closest ranks, as in ``numpy.quantile``'s default method:
-position = p * (n - 1).
+input is scanned once. The counted values are then range-partitioned on (group, value), in as many
+partitions as they need: a group with many distinct values spans several partitions instead of
+landing whole in one task. Each row learns how many values precede it from a running sum inside
+its partition plus a per-partition offset (one small row per partition and group). The values at
+the two ranks around each requested position are then interpolated linearly between closest
+ranks, as in ``numpy.quantile``'s default method: position = p * (n - 1).
 """
 
 from __future__ import annotations
@@ -24,64 +21,62 @@ from pyspark.sql import functions as F
 from tablewright.session import materialize
 
 
-# Largest per-partition offset table that is broadcast rather than joined with a shuffle.
-BROADCAST_ROWS = 200_000
+# Counted values that one task sorts.
+ROWS_PER_PARTITION = 1_000_000
 
 
 def _prob_name(p: float) -> str:
     return "q_" + format(p, "g").replace(".", "_").replace("-", "m")
 
 
+def _ranked(counted: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Each value with the first and last rank of its rows within the group, from 0, and the group's rows ``_n``."""
+    group = Window.partitionBy(*by)
+    last = F.sum("_w").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    return counted.select(*by, value, (last - F.col("_w")).alias("_first"), (last - 1).alias("_last"), F.sum("_w").over(group).alias("_n"))
+
+
+def _ranked_by_range(counted: DataFrame, by: Sequence[str], value: str, parts: int) -> DataFrame:
+    """The same for more values than one task should sort: ranks within a range, plus the rows of earlier ranges."""
+    order = [F.col(b).asc_nulls_last() for b in by] + [F.col(value).asc()]
+    ranged = materialize(counted.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part", *by).agg(F.sum("_w").alias("_pw")).select(
+        F.col("_part").alias("_o_part"),
+        *[F.col(b).alias(f"_o_{i}") for i, b in enumerate(by)],
+        F.coalesce(F.sum("_pw").over(earlier), F.lit(0)).alias("_off"),
+        F.sum("_pw").over(Window.partitionBy(*by)).alias("_total"),
+    )
+    join_on = [F.col("_part") == F.col("_o_part")] + [F.col(b).eqNullSafe(F.col(f"_o_{i}")) for i, b in enumerate(by)]
+    off = F.col("_off")
+    return _ranked(ranged, ["_part", *by], value).join(offsets, join_on).select(
+        *by, value, (off + F.col("_first")).alias("_first"), (off + F.col("_last")).alias("_last"), F.col("_total").alias("_n"))
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     probs: Sequence[float],
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group (``by`` columns, null a group of its own) with ``n`` and one column per p.
 
+    With ``weight``, each row stands for that many equal ones.
+
     ``n`` counts the non-null values; a quantile is null when ``n`` is 0 (such groups only
     appear when ``by`` is empty, as a single row). Column names default to ``q_0_5`` etc.
     """
     names = list(names) if names is not None else [_prob_name(p) for p in probs]
     by = list(by)
     v = F.col(value)
-    # stored once, since a sort by range reads its input twice
-    counted = materialize(df.where(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_w")))
-    order = [F.col(b).asc_nulls_last() for b in by] + [v.asc()]
-    ranged = materialize(
-        counted.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-    )
-
-    keys = ["_part", *by]
-    within = Window.partitionBy(*keys).orderBy(v).rowsBetween(Window.unboundedPreceding, 0)
-    running = ranged.withColumn("_cum", F.sum("_w").over(within))
-
-    per_part = ranged.groupBy(*keys).agg(F.sum("_w").alias("_pw"))
-    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*by)
-    offsets = per_part.select(
-        F.col("_part").alias("_o_part"),
-        *[F.col(b).alias(f"_o_{i}") for i, b in enumerate(by)],
-        F.coalesce(F.sum("_pw").over(earlier), F.lit(0)).alias("_off"),
-        F.sum("_pw").over(whole).alias("_n"),
-    )
-    # one row per (partition, group): broadcast unless there are very many groups
-    if offsets.count() <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
-    join_on = [F.col("_part") == F.col("_o_part")] + [
-        F.col(b).eqNullSafe(F.col(f"_o_{i}")) for i, b in enumerate(by)
-    ]
-    ranked = running.join(offsets, join_on, "inner").select(
-        *by,
-        value,
-        (F.col("_off") + F.col("_cum") - F.col("_w")).alias("_first"),
-        (F.col("_off") + F.col("_cum") - 1).alias("_last"),
-        "_n",
-    )
+    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counted = df.where(v.isNotNull()).groupBy(*by, value).agg(rows.alias("_w"))
+    if weight is None:  # stored once, since it is counted first and a sort by range reads its input twice
+        counted = materialize(counted)
+    parts = -(-counted.count() // ROWS_PER_PARTITION)
+    ranked = _ranked(counted, by, value) if parts <= 1 else _ranked_by_range(counted, by, value, parts)
 
     n1 = F.col("_n") - 1
     picks, finals = [], []
@@ -118,10 +113,10 @@ def _one_row(df: DataFrame, result: DataFrame, names: Sequence[str]) -> DataFram
     )
 
 
-def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list[float | None]:
+def quantile_values(df: DataFrame, value: str, probs: Sequence[float], weight: str | None = None) -> list[float | None]:
     """Overall exact quantiles as Python numbers (a handful of values reaches the driver)."""
     names = [f"_p{i}" for i in range(len(probs))]
-    row = exact_quantiles(df, value, probs, names=names).collect()[0]
+    row = exact_quantiles(df, value, probs, names=names, weight=weight).collect()[0]
     return [row[n] for n in names]
 
 

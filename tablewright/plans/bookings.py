@@ -36,12 +36,13 @@ from tablewright.operators import (
     sum_or_zero,
     top_k,
 )
-from tablewright.operators.contracts import beyond_digits, outside_int32, too_long
-from tablewright.operators.lookup import fits_broadcast
+from tablewright.operators.contracts import any_of, beyond_digits, broken_rules, outside_int32, too_long
+from tablewright.operators.lookup import broadcast_if_small, fits_broadcast
 from tablewright.operators.profile import profile_report
 from tablewright.plans.hr import bucket_summary, correlation_report, load_model, write_report
 from tablewright.session import in_parallel, materialize, new_output_dir
 from tablewright.sources.files import export_tables, read_by_month, read_csv_typed, rows_per_file, write_by_month
+from tablewright.sources.store import ReconciliationError
 from tablewright.sources.tables import CRUISE_BOOKINGS, read_table
 
 DATE_FORMAT = "yyyy-MM-dd"
@@ -163,6 +164,16 @@ TEXT_LIMITS = {"ship_name": 150, "company": 150, "route_type": 100, "guest_count
                "suite_type": 50, "booking_source": 50}
 
 
+# Limits of a booking's own measures; each predicate is true for a row that breaks its rule.
+MEASURE_RULES = {
+    "lower_bound": lambda: [F.col("lead_days") < 0, F.col("income") < 0, F.col("daily_spend") < 0,
+                            F.col("nights") <= 0, F.col("cabins") <= 0, F.col("passengers") <= 0],
+    "range": lambda: [~F.round("satisfaction", 1).between(0.0, 5.0)],
+    "type_fit": lambda: [beyond_digits("occupancy", 3, 2), beyond_digits("income", 10, 2), beyond_digits("daily_spend", 8, 2),
+                         beyond_digits("satisfaction", 2, 1), *map(outside_int32, ["lead_days", "nights", "cabins", "passengers"])],
+}
+
+
 def star_contracts() -> list[TableContract]:
     contracts = []
     for dim in DIMENSIONS:
@@ -174,16 +185,8 @@ def star_contracts() -> list[TableContract]:
     contracts.append(TableContract(
         name="bookings_fact", columns=FACT_COLUMNS, key="booking_id", optional=["satisfaction"],
         foreign_keys=[ForeignKey(d.key, d.table, d.key) for d in DIMENSIONS],
-        row_rules={
-            "lower_bound": [F.col("lead_days") < 0, F.col("income") < 0, F.col("daily_spend") < 0,
-                            F.col("nights") <= 0, F.col("cabins") <= 0, F.col("passengers") <= 0],
-            "range": [~F.round("satisfaction", 1).between(0.0, 5.0)],
-            "type_fit": [beyond_digits("occupancy", 3, 2), beyond_digits("income", 10, 2),
-                         beyond_digits("daily_spend", 8, 2), beyond_digits("satisfaction", 2, 1)]
-                        + [outside_int32(c) for c in ["id_ship", "id_country", "id_suite", "id_package",
-                                                      "id_booking_source", "lead_days", "nights", "cabins",
-                                                      "passengers"]],
-        },
+        row_rules={name: rule() for name, rule in MEASURE_RULES.items()}
+        | {"type_fit": MEASURE_RULES["type_fit"]() + [outside_int32(d.key) for d in DIMENSIONS]},
     ))
     return contracts
 
@@ -213,6 +216,47 @@ def bookings_star_load_query(spark: SparkSession, folder: str) -> DataFrame:
     return load_bookings_star(spark, read_table(spark, folder, CRUISE_BOOKINGS), new_output_dir(spark, "bookings_star"))
 
 
+SET_ASIDE = "bookings_set_aside"
+
+
+def booking_faults(raw: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
+    """The distinct rows of ``raw`` with ``reasons``, the names of the rules that each one breaks.
+
+    The rules are those of the star's contract as far as a single row shows them, and ``repeated_id``:
+    another distinct row has the same booking number, and nothing tells which one is right. A row
+    without a number has ``missing_value`` only.
+    """
+    rows = materialize(drop_exact_copies(raw.select(*BOOKING_COLUMNS)))
+    repeated = rows.where(F.col("booking_id").isNotNull()).groupBy(F.col("booking_id").alias("_again")).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = materialize(repeated.where(F.col("_n") > 1).select("_again"))
+    stored_names = {source: name for d in DIMENSIONS for source, name in d.attributes}
+    texts = [too_long(source, TEXT_LIMITS[name]) for source, name in stored_names.items() if name in TEXT_LIMITS]
+    rules = {name: any_of(rule()) for name, rule in MEASURE_RULES.items()}
+    rules["type_fit"] |= any_of([*texts, outside_int32("ship_cabins"), outside_int32("ship_crew")])
+    rules["bad_date"] = any_of([F.col(c).isNotNull() & F.try_to_date(F.col(c), date_format).isNull() for c in ("travel_date", "booking_date")])
+    rules["missing_value"] = any_of([F.col(c).isNull() for c in BOOKING_COLUMNS if c != "satisfaction"])
+    rules["repeated_id"] = F.col("_again").isNotNull()
+    joined = rows.join(broadcast_if_small(repeated), F.col("booking_id") == F.col("_again"), "left")
+    return joined.select(*BOOKING_COLUMNS, broken_rules(rules).alias("reasons"))
+
+
+def load_bookings_with_quarantine(spark: SparkSession, raw: DataFrame, store_root: str) -> DataFrame:
+    """Load the star from the sound bookings and store the others beside it, as read, with their reasons.
+
+    All tables appear in one commit, so loaded and set-aside rows always belong together; they add
+    up to the distinct input rows. What single rows don't show, such as a ship with two
+    descriptions, still fails the load. Returns ``(table_name, source_rows, stored_rows)``.
+    """
+    judged = materialize(booking_faults(raw))
+    star = bookings_star(parse_dates(judged.where(F.size("reasons") == 0).drop("reasons")))
+    star["bookings_fact"] = materialize(star["bookings_fact"])
+    aside = judged.where(F.size("reasons") > 0).withColumn("reasons", F.array_join("reasons", ","))
+    rows, loaded, kept = in_parallel(DataFrame.count, [judged, star["bookings_fact"], aside])
+    if loaded + kept != rows:
+        raise ReconciliationError(f"{loaded} loaded and {kept} set-aside rows are not the {rows} distinct input rows")
+    return load_model(spark, star, star_violations(star), store_root, STORED_TYPES, beside={SET_ASIDE: aside})
+
+
 def bookings_profile_report_query(spark: SparkSession, folder: str) -> DataFrame:
     report = profile_report(read_table(spark, folder, CRUISE_BOOKINGS), FREQUENCY_COLUMNS)
     return write_report(report, new_output_dir(spark, "bookings_profile"))

@@ -37,7 +37,6 @@ from tablewright.operators import (
     drop_exact_copies,
     duplicate_totals,
     enforce,
-    exact_quantiles,
     list_copies,
     model_violations,
     number_bounded,
@@ -173,8 +172,8 @@ def hr_branches_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def hr_employees_query(spark: SparkSession, folder: str) -> DataFrame:
     employees = normalize(clean_roster_query(spark, folder))["employees"]
-    missing = missing_key_counts(employees).collect()[0]
-    log.info("employees without a department or branch key: %d", missing["rows_with_missing_key"])
+    missing = missing_key_counts(employees).first()["rows_with_missing_key"]
+    log.log(logging.WARNING if missing else logging.INFO, "employees without a department or branch key: %d", missing)
     return employees
 
 
@@ -238,11 +237,15 @@ def load_model(
     store_root: str,
     types: dict[str, str],
     after_table=None,
+    beside: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Validate, then publish the model atomically and reconcile; returns (table_name, source_rows, stored_rows)."""
+    """Validate, then publish the model atomically and reconcile; returns (table_name, source_rows, stored_rows).
+
+    The tables in ``beside`` are published in the same commit, as they are.
+    """
     enforce(violations)
-    order = list(model)
-    conformed = {n: conform(df, types) for n, df in model.items()}
+    conformed = {n: conform(df, types) for n, df in model.items()} | (beside or {})
+    order = list(conformed)
     source = dict(zip(conformed, in_parallel(lambda df: df.count(), conformed.values())))
     stored = TableStore(spark, store_root).publish(conformed, order, source, after_table=after_table)
     return spark.createDataFrame([(n, source[n], stored[n]) for n in order],
@@ -516,12 +519,6 @@ def approx_salary_quartile_edges_query(spark: SparkSession, folder: str) -> Data
     return approx_salary_quartile_edges(clean_roster_query(spark, folder))
 
 
-def department_medians(clean: DataFrame) -> DataFrame:
-    """Exact median salary per department (used as the baseline of the salary model)."""
-    return exact_quantiles(clean.where(F.col("department").isNotNull()), "base_salary", [0.5], by=["department"],
-                           names=["median_salary"])
-
-
 def read_roster_csv(spark: SparkSession, paths) -> DataFrame:
     """The roster from its CSV export: declared types, missing-value tokens as null, bad numbers fail."""
     return read_csv_typed(spark, paths, ROSTER_SCHEMA)

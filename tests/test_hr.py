@@ -68,6 +68,16 @@ def test_cleaning_order_and_imputation(spark):
     assert got["E1"]["tenure_years"] == pytest.approx(731 / 365.25)
 
 
+def test_audit_lists_every_missing_salary(spark):
+    # made-up employees, first without any salary at all
+    rows = [(f"E{i}", "A", dep, "H", "B", "2020/1/2", None, 0.0, 0, "Si", None) for i, dep in enumerate(["Sales", "Legal", None])]
+    audit = hr.salary_imputation_audit(_roster(spark, rows))
+    assert sorted(map(tuple, audit.collect())) == [("E0", "Sales", None, "overall"), ("E1", "Legal", None, "overall"), ("E2", None, None, "overall")]
+    paid = ("E9", "A", "Sales", "H", "B", "2020/1/2", 70.0, 0.0, 0, "Si", None)
+    audit = hr.salary_imputation_audit(_roster(spark, [*rows, paid]))
+    assert sorted(map(tuple, audit.collect())) == [("E0", "Sales", 70.0, "department"), ("E1", "Legal", 70.0, "overall"), ("E2", None, 70.0, "overall")]
+
+
 def test_bad_hire_date_fails_the_job(spark):
     rows = [("E1", "A", "S", "H", "B", "2020-01-02", 1.0, 0.0, 0, "Si", None)]
     with pytest.raises(Exception, match="hire_date"):

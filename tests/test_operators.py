@@ -16,7 +16,9 @@ def _expected(group, probs):
     return (len(vals), [float(np.quantile(vals, p)) if vals else None for p in probs])
 
 
-def test_grouped_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("rows_per_partition", [1_000_000, 10])
+def test_grouped_quantiles_match_numpy(spark, monkeypatch, rows_per_partition):
+    monkeypatch.setattr(quantiles_module, "ROWS_PER_PARTITION", rows_per_partition)
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
     df = spark.createDataFrame(ROWS, "g string, v double").repartition(3)
     got = {r["g"]: (r["n"], [r[f"q{i}"] for i in range(len(probs))])
