@@ -13,10 +13,12 @@ four quartiles, a top-k list): a plain ``row_number`` over one window.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.lookup import broadcast_if_small
 from tablewright.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
@@ -40,12 +42,25 @@ def dense_keys(df: DataFrame, order: Sequence[Column], key: str) -> DataFrame:
     for p in range(max(sizes, default=-1) + 1):
         offsets.append(running)
         running += sizes.get(p, 0)
-    offset_expr = F.get(F.array(*[F.lit(o).cast("long") for o in offsets]), part.cast("int"))
+    # one text, which the optimizer turns into a constant, however many partitions there are
+    offset_expr = F.get(F.split(F.lit(",".join(map(str, offsets or [0]))), ",").cast("array<long>"), part.cast("int"))
     local = F.col("_rowid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     keyed = ranged.withColumn(key, (offset_expr + local + F.lit(1)).cast("long"))
     return keyed.select(key, *[c for c in df.columns])
 
 
+def number_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Append ``name`` = 1..N in ``order`` within each group, for groups too large for one task.
+
+    All rows are numbered along (group, order), and each group's numbers then start from 1.
+    ``order`` must be a total order of a group's rows.
+    """
+    keyed = dense_keys(df, [*[F.col(c).asc_nulls_last() for c in by], *order], "_number")
+    starts = keyed.groupBy(*[F.col(c).alias(f"_{c}") for c in by]).agg(F.min("_number").alias("_start"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by])
+    return keyed.join(broadcast_if_small(starts), same).select(*df.columns, (F.col("_number") - F.col("_start") + 1).alias(name))
+
+
 def number_bounded(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Prepend ``name`` = 1..N in ``order`` for a result whose row count is bounded by design."""
     w = Window.orderBy(*order)

@@ -36,13 +36,14 @@ from tablewright.operators import (
     sum_or_zero,
     top_k,
 )
+from tablewright.operators.compare import row_differences
 from tablewright.operators.contracts import any_of, beyond_digits, broken_rules, outside_int32, too_long
 from tablewright.operators.lookup import broadcast_if_small, fits_broadcast
 from tablewright.operators.profile import profile_report
-from tablewright.plans.hr import bucket_summary, correlation_report, load_model, write_report
+from tablewright.plans.hr import bucket_summary, conform, correlation_report, load_model, write_report
 from tablewright.session import in_parallel, materialize, new_output_dir
 from tablewright.sources.files import export_tables, read_by_month, read_csv_typed, rows_per_file, write_by_month
-from tablewright.sources.store import ReconciliationError
+from tablewright.sources.store import ReconciliationError, TableStore
 from tablewright.sources.tables import CRUISE_BOOKINGS, read_table
 
 DATE_FORMAT = "yyyy-MM-dd"
@@ -216,6 +217,19 @@ def bookings_star_load_query(spark: SparkSession, folder: str) -> DataFrame:
     return load_bookings_star(spark, read_table(spark, folder, CRUISE_BOOKINGS), new_output_dir(spark, "bookings_star"))
 
 
+def audit_star(raw: DataFrame, store: TableStore) -> DataFrame:
+    """Compare every stored table of the star with the one that ``raw`` gives, row by row.
+
+    Equal row counts can hide changed, lost and doubled rows. A table without ``missing_rows`` and
+    ``unexpected_rows`` holds exactly what it should.
+    """
+    star = bookings_star(clean_bookings(raw))
+    compared = in_parallel(lambda t: row_differences(conform(star[t], STORED_TYPES), store.read(t)).first(), STAR_TABLES)
+    return raw.sparkSession.createDataFrame(
+        [(t, *row) for t, row in zip(STAR_TABLES, compared)],
+        "table_name string, source_rows bigint, stored_rows bigint, missing_rows bigint, unexpected_rows bigint")
+
+
 SET_ASIDE = "bookings_set_aside"
 
 

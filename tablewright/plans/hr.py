@@ -246,9 +246,8 @@ def load_model(
     enforce(violations)
     conformed = {n: conform(df, types) for n, df in model.items()} | (beside or {})
     order = list(conformed)
-    source = dict(zip(conformed, in_parallel(lambda df: df.count(), conformed.values())))
-    stored = TableStore(spark, store_root).publish(conformed, order, source, after_table=after_table)
-    return spark.createDataFrame([(n, source[n], stored[n]) for n in order],
+    counts = TableStore(spark, store_root).publish(conformed, order, after_table=after_table)
+    return spark.createDataFrame([(n, *counts[n]) for n in order],
                                  "table_name string, source_rows bigint, stored_rows bigint")
 
 

@@ -80,7 +80,7 @@ def merge_extract(spark: SparkSession, store_root: str, extract: DataFrame) -> D
     expected = {n: previous + added for n, (previous, added, _) in counts.items()}
     stored = store.publish(model, list(model), expected)
     return spark.createDataFrame(
-        [(n, *counts[n], stored[n]) for n in model],
+        [(n, *counts[n], stored[n].stored) for n in model],
         "table_name string, previous_rows bigint, added_rows bigint, updated_rows bigint, stored_rows bigint")
 
 

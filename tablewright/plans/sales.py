@@ -138,13 +138,17 @@ def sales_fact_query(spark: SparkSession, folder: str) -> DataFrame:
     return sales_star(read_clean(spark, folder))["sales_fact"]
 
 
-def build_sales_star(spark: SparkSession, receipts: DataFrame, store_root: str) -> DataFrame:
-    """Whole job: clean, build the star, publish the four tables together; rows per stored table."""
+def build_sales_star(spark: SparkSession, receipts: DataFrame, store_root: str, keep_versions: int | None = None) -> DataFrame:
+    """Whole job: clean, build the star, publish the four tables together; rows per stored table.
+
+    Each run becomes the store's next version. With ``keep_versions``, only so many of the newest ones stay.
+    """
     star = sales_star(clean_sales(receipts))
-    star["sales_fact"] = materialize(star["sales_fact"])  # counted and written
-    source = {n: df.count() for n, df in star.items()}
-    stored = TableStore(spark, store_root).publish(star, STAR_TABLES, source)
-    return spark.createDataFrame([(n, source[n], stored[n]) for n in STAR_TABLES],
+    store = TableStore(spark, store_root)
+    counts = store.publish(star, STAR_TABLES)
+    if keep_versions:
+        store.keep_newest(keep_versions)
+    return spark.createDataFrame([(n, *counts[n]) for n in STAR_TABLES],
                                  "table_name string, source_rows bigint, stored_rows bigint")
 
 

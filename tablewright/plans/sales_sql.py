@@ -50,6 +50,21 @@ LEFT JOIN b ON c.branch IS NOT DISTINCT FROM b.branch AND c.branch_city IS NOT D
 LEFT JOIN p ON c.product IS NOT DISTINCT FROM p.product AND c.category IS NOT DISTINCT FROM p.category
 """
 
+# One row per customer: equal emails, or no email and one candidate, or no email and an equal name and type.
+UNITED_CUSTOMERS_SQL = f"""
+WITH d AS (
+  SELECT id_customer, customer_name AS n, customer_type AS t, nullif(lower(trim(customer_email, {WHITESPACE_SQL})), '') AS e
+  FROM ({SALES_CUSTOMERS_DIM_SQL})),
+known AS (SELECT n, t, min(e) AS e FROM d WHERE e IS NOT NULL GROUP BY n, t HAVING count(DISTINCT e) = 1),
+m AS (SELECT d.id_customer, d.n, d.t, coalesce(d.e, k.e) AS e
+      FROM d LEFT JOIN known k ON d.e IS NULL AND d.n IS NOT DISTINCT FROM k.n AND d.t IS NOT DISTINCT FROM k.t),
+g AS (SELECT *, min(id_customer) OVER (PARTITION BY e, CASE WHEN e IS NULL THEN n END, CASE WHEN e IS NULL THEN t END) AS id FROM m),
+s AS (SELECT id_customer, count(*) AS lines, sum(total) AS revenue FROM ({SALES_FACT_SQL}) GROUP BY 1)
+SELECT g.id AS id_customer, any_value(d.n) AS customer_name, min(g.e) AS customer_email, any_value(d.t) AS customer_type,
+       count(*) AS merged_rows, CAST(sum(s.lines) AS BIGINT) AS lines, coalesce(sum(s.revenue), 0) AS revenue
+FROM g LEFT JOIN s USING (id_customer) JOIN d ON d.id_customer = g.id GROUP BY g.id
+"""
+
 TOP_BRANCHES_BY_REVENUE_SQL = f"""
 WITH c AS ({CLEAN_SALES_SQL}),
 g AS (SELECT branch, branch_city, coalesce(sum(total), 0) AS revenue FROM c GROUP BY ALL)

@@ -105,12 +105,12 @@ def load_inferred_csv(spark: SparkSession, files: Mapping[str, str | Sequence[st
     """
     in_file = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
 
-    def infer(name: str) -> tuple[DataFrame, list[tuple], int]:
+    def infer(name: str) -> tuple[DataFrame, list[tuple]]:
         raw = read_untyped_csv(spark, files[name])
         found = infer_columns(raw, in_file)
-        return cast_columns(raw, found), found, raw.count()
+        return cast_columns(raw, found), found
 
     tables = dict(zip(files, in_parallel(infer, files)))
-    TableStore(spark, store_root).publish({n: t for n, (t, _, _) in tables.items()}, list(tables), {n: c for n, (_, _, c) in tables.items()})
-    rows = [(name, *column) for name, (_, found, _) in tables.items() for column in found]
+    TableStore(spark, store_root).publish({n: t for n, (t, _) in tables.items()}, list(tables))
+    rows = [(name, *column) for name, (_, found) in tables.items() for column in found]
     return spark.createDataFrame(rows, f"table_name string, {REPORT}")

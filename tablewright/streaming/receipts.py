@@ -15,11 +15,14 @@ committed batch is never applied twice. Keys once given never change.
 
 Latest lines: batches of cleaned lines are merged into a stored table keyed by ``sale_id``;
 the line with the greatest ``line_no`` wins, so applying a batch twice changes nothing, and the
-ids of applied batches are stored with the table so a restart skips them.
+ids of applied batches are stored with the table so a restart skips them. The table is divided
+into ranges of ids, and a batch rewrites only the ranges that it has lines for.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +31,7 @@ from pyspark.sql import types as T
 
 from tablewright.operators import attach_key, dense_keys
 from tablewright.plans.sales import CLEAN_COLUMNS, DIMENSIONS, FACT_COLUMNS, RECEIPT_COLUMNS, tidy_lines
-from tablewright.session import new_output_dir
+from tablewright.session import materialize, new_output_dir
 from tablewright.sources.store import TableStore
 from tablewright.sources.tables import STORE_RECEIPTS
 from tablewright.streaming.runner import read_table_stream, run_available
@@ -177,27 +180,60 @@ def receipts_stream_star_query(spark: SparkSession, folder: str) -> DataFrame:
 # Latest line per sale_id
 # ---------------------------------------------------------------------------------------------
 
-LATEST = "latest_lines"
+RANGES = "latest_line_ranges"
 APPLIED = "applied_batches"
 
 
-def merge_latest(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> bool:
-    """Merge cleaned lines into the table at ``root``; False when ``batch_id`` was applied before."""
-    store = TableStore(spark, root)
-    if store.current_run() is not None:
-        applied = store.read(APPLIED)
-        if applied.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count():
+class LatestLines:
+    """The latest line of every ``sale_id``, stored under ``root`` in ranges of neighbouring ids.
+
+    Lines whose ids have the same first ``prefix`` characters share a range, so a batch of recent
+    sales touches few of them. A merge reads and rewrites those only; files of other ranges stay as
+    they are. Each range's folder is listed in a table that is published with the ids of the
+    applied batches, so readers see a whole batch or nothing of it. Choose ``prefix`` so that a
+    range fills a file or a few: the list has one row for each.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, lines: T.StructType, prefix: int = 8):
+        self.spark, self.root, self.prefix = spark, root.rstrip("/"), prefix
+        self.columns = ["sale_id", *[c for c in CLEAN_COLUMNS if c != "sale_id"]]
+        self.schema = T.StructType([lines[c] for c in self.columns])
+        self.store = TableStore(spark, f"{self.root}/index")
+
+    def _ranges(self) -> dict[str | None, str]:
+        """Folder of each stored range."""
+        return {r["first"]: r["folder"] for r in self.store.read(RANGES).collect()} if self.store.current_run() else {}
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        folders = sorted(folders)
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+
+    def read(self) -> DataFrame:
+        """All stored lines, as of the last applied batch."""
+        return self._read(self._ranges().values())
+
+    def merge(self, batch: DataFrame, batch_id: int) -> bool:
+        """Merge cleaned lines; False when ``batch_id`` was applied before."""
+        known = self._ranges()
+        applied = self.store.read(APPLIED) if self.store.current_run() else self.spark.createDataFrame([], "batch_id long")
+        if not applied.where(F.col("batch_id") == batch_id).isEmpty():
             return False
-        combined = store.read(LATEST).unionByName(batch.select(*CLEAN_COLUMNS))
-    else:
-        applied = spark.createDataFrame([], "batch_id long")
-        combined = batch.select(*CLEAN_COLUMNS)
-    latest = combined.groupBy("sale_id").agg(F.max_by(F.struct(*CLEAN_COLUMNS), F.col("line_no")).alias("_row"))
-    latest = latest.select("_row.*").select("sale_id", *[c for c in CLEAN_COLUMNS if c != "sale_id"])
-    applied = applied.unionByName(spark.createDataFrame([(batch_id,)], "batch_id long"))
-    tables = {LATEST: latest, APPLIED: applied}
-    store.publish(tables, [LATEST, APPLIED], {n: df.count() for n, df in tables.items()})
-    return True
+        first = F.substring("sale_id", 1, self.prefix)
+        batch = materialize(batch.select(*self.columns))
+        touched = [r[0] for r in batch.select(first).distinct().collect()]
+        stored = self._read([known[t] for t in touched if t in known])
+        latest = stored.unionByName(batch).groupBy("sale_id").agg(F.max_by(F.struct(*self.columns), F.col("line_no")).alias("_row"))
+        run = f"{self.root}/ranges/{uuid.uuid4().hex}"
+        # folders are numbered, since a prefix may hold any character; there are as many as the batch touches
+        numbers = F.broadcast(self.spark.createDataFrame([(t, i) for i, t in enumerate(touched)], "_first string, range int"))
+        latest = latest.select("_row.*").join(numbers, first.eqNullSafe(F.col("_first"))).drop("_first")
+        latest.repartition("range").write.partitionBy("range").parquet(run)
+        ranges = known | {t: f"{run}/range={i}" for i, t in enumerate(touched)}
+        self.store.publish({
+            RANGES: self.spark.createDataFrame(list(ranges.items()), "first string, folder string").coalesce(1),
+            APPLIED: applied.unionByName(self.spark.createDataFrame([(batch_id,)], "batch_id long")).coalesce(1),
+        }, [RANGES, APPLIED])
+        return True
 
 
 def line_batches(clean: DataFrame, batches: int) -> DataFrame:
@@ -209,10 +245,11 @@ def line_batches(clean: DataFrame, batches: int) -> DataFrame:
 
 def apply_in_batches(spark: SparkSession, clean: DataFrame, root: str, batches: int = 4) -> DataFrame:
     """Merge ``clean`` into the table at ``root`` as consecutive line_no batches; returns the stored table."""
-    tagged = line_batches(clean, batches)
+    tagged = line_batches(materialize(clean), batches)
+    latest = LatestLines(spark, root, clean.schema)
     for batch_id in range(batches):
-        merge_latest(spark, root, tagged.where(F.col("_batch") == F.lit(batch_id)).drop("_batch"), batch_id)
-    return TableStore(spark, root).read(LATEST)
+        latest.merge(tagged.where(F.col("_batch") == F.lit(batch_id)).drop("_batch"), batch_id)
+    return latest.read()
 
 
 def receipts_latest_lines_query(spark: SparkSession, folder: str) -> DataFrame:

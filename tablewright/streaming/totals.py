@@ -32,7 +32,7 @@ def merge_into_store(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int
                 old = store.read(TOTALS)
                 cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(changed[k]) for k in keys])
                 merged = old.join(changed, cond, "left_anti").unionByName(changed)
-            store.publish({TOTALS: merged}, [TOTALS], {TOTALS: merged.count()})
+            store.publish({TOTALS: merged}, [TOTALS])
         finally:
             changed.unpersist()
 

@@ -31,6 +31,24 @@ def test_grouped_quantiles_match_numpy(spark, monkeypatch, rows_per_partition):
     assert "c" not in got or got["c"][0] == 0
 
 
+def test_rows_are_numbered_within_groups(spark):
+    from tablewright.operators.ordering import number_within
+
+    df = spark.createDataFrame([(g, i * 7 % 31) for i, g in enumerate(["a"] * 20 + [None] * 8 + ["b"])], "g string, v bigint").repartition(5)
+    got = {(r["g"], r["v"]): r["position"] for r in number_within(df, ["g"], [F.desc("v")]).collect()}
+    rows = list(got)
+    assert got == {(g, v): 1 + sum(h == g and w > v for h, w in rows) for g, v in rows} and len(got) == 29
+
+
+def test_row_differences_count_every_copy(spark):
+    from tablewright.operators.compare import row_differences
+
+    source = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k bigint, v string")
+    stored = spark.createDataFrame([("a", 1), (None, 2), (None, 2), ("C", 3)], "v string, k bigint")
+    assert tuple(row_differences(source, stored).first()) == (4, 4, 2, 2)
+    assert tuple(row_differences(source.limit(0), source.limit(0)).first()) == (0, 0, 0, 0)
+
+
 def test_overall_quantile_of_empty_input_is_one_null_row(spark):
     df = spark.createDataFrame(ROWS, "g string, v double").where(F.col("g") == "zzz")
     rows = exact_quantiles(df, "v", [0.5], names=["m"]).collect()

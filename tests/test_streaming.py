@@ -105,7 +105,25 @@ def test_latest_lines_ignore_a_replayed_batch(spark, small_folder, scratch):
     clean = sales.read_clean(spark, small_folder)
     root = os.path.join(scratch, "latest")
     tagged = receipts_stream.line_batches(clean, 3)
-    for batch_id in [0, 1, 1, 2, 0]:
-        receipts_stream.merge_latest(spark, root, tagged.where(F.col("_batch") == batch_id).drop("_batch"), batch_id)
-    stored = receipts_stream.TableStore(spark, root).read(receipts_stream.LATEST)
-    assert_same_rows(stored, receipts_stream_sql.LATEST_LINES_SQL, small_folder)
+    latest = receipts_stream.LatestLines(spark, root, clean.schema)
+    applied = [latest.merge(tagged.where(F.col("_batch") == batch_id).drop("_batch"), batch_id) for batch_id in [0, 1, 1, 2, 0]]
+    assert applied == [True, True, False, True, False]
+    assert_same_rows(latest.read(), receipts_stream_sql.LATEST_LINES_SQL, small_folder)
+
+
+def test_latest_lines_rewrite_only_the_ranges_of_a_batch(spark, small_folder, scratch):
+    clean = sales.read_clean(spark, small_folder).limit(50).drop("sale_id")
+    # made-up ids, one of them null and two with characters that paths treat specially
+    ids = spark.createDataFrame([(i, s) for i, s in enumerate(["A1-1", "A1-2", "A2-1", "B/=-1", "%41-1", "", None])], "line_no bigint, sale_id string")
+    lines = clean.limit(1).drop("line_no").crossJoin(ids)
+    latest = receipts_stream.LatestLines(spark, scratch, lines.schema, prefix=2)
+    assert latest.read().count() == 0
+    latest.merge(lines, 0)
+    before = latest._ranges()
+    assert set(before) == {"A1", "A2", "B/", "%4", "", None} and latest.read().count() == 7
+    latest.merge(lines.where("sale_id = 'A1-2'").withColumns({"line_no": F.lit(9).cast("long"), "quantity": F.lit(77).cast("long")}), 1)
+    latest.merge(lines.where("sale_id = 'A2-1'").withColumns({"line_no": F.lit(-1).cast("long"), "quantity": F.lit(88).cast("long")}), 2)
+    latest.merge(lines.limit(0), 3)
+    assert {k for k, folder in latest._ranges().items() if folder != before[k]} == {"A1", "A2"}
+    rows = {r["sale_id"]: r["quantity"] for r in latest.read().collect()}
+    assert len(rows) == 7 and rows["A1-2"] == 77 and rows["A1-1"] == rows["A2-1"] != 88
