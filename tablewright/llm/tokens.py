@@ -13,6 +13,7 @@ import functools
 import itertools
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,13 @@ import pyarrow.compute as pc
 
 #: Any white space, for the expressions that pyarrow evaluates.
 _SPACE = r"[\s\v\x{85}\p{Z}]"
+#: A tokenizer that drops white space and ignores case: its normalizers, and its pieces after any contractions.
+_LOWER_CASE = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_PIECES = r"('[a-z]+\|)*" + re.escape(r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+#: Borders within a word where a piece always ends, as no contraction such as 's lies across them: from a Latin letter
+#: to a sign or digit, and from a sign or digit other than an apostrophe to a letter.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]"  # without the dotted İ, which gets a mark of its own in lower case
+_BORDERS = [rf"({_LETTER})([!-@\[-`{{-~])", rf"([!-&(-@\[-`{{-~])({_LETTER})"]
 #: A space inside a run of white space: a piece may go on across it.
 _UNSURE = rf"{_SPACE} ({_SPACE}|\z)|\x1f"
 
@@ -36,9 +44,11 @@ def cut_rule(spec: dict) -> str:
     if pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space") and norm is None:
         return "before spaces"
     first = (pre.get("pretokenizers") or [{}])[0]
-    known = {"NFC", "Lowercase", "Replace"}
     drops = first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert")
-    if drops and r"[^\s\p{L}\p{N}]+" in (first.get("pattern") or {}).get("Regex", "") and {n["type"] for n in (norm or {}).get("normalizers", [])} <= known:
+    pieces = (first.get("pattern") or {}).get("Regex", "")
+    # a special string must have a border, so that other texts can't turn into it in lower case
+    distinct = all(re.search("|".join(_BORDERS), t["content"]) for t in spec.get("added_tokens", []))
+    if drops and distinct and re.fullmatch(_PIECES, pieces) and (norm or {}).get("normalizers") == _LOWER_CASE:
         return "white space"
     return "whole"
 
@@ -54,6 +64,7 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.rule = cut_rule(json.loads(spec))
+        self.special = [t["content"] for t in json.loads(spec).get("added_tokens", [])]
         self.most_words = most_words
         self.index: dict[str, int] = {}
         self.flat = np.zeros(1 << 16, np.uint32)
@@ -85,12 +96,17 @@ class WordEncoder:
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cache positions of all pieces of ``texts``, and the number of pieces of each text."""
         if self.rule == "white space":
+            for border in _BORDERS:
+                texts = pc.replace_substring_regex(texts, border, r"\1 \2")
             parts = pc.ascii_split_whitespace(texts)
         else:
             parts = pc.split_pattern(pc.replace_substring(texts, " ", "\x1f "), "\x1f")
         coded = parts.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        new = [w for w in words if w not in self.index]
+        words = coded.dictionary
+        if self.rule == "white space":  # case makes no difference; a mark might join other letters, so only plain ones change
+            words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        new = list(dict.fromkeys(w for w in words if w not in self.index))
         for i in range(0, len(new), 20_000):  # the library's own results take far more room than the ids
             self._learn(new[i:i + 20_000])
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
@@ -128,8 +144,9 @@ class WordEncoder:
         return counts
 
     def _unsure(self, texts: pa.Array) -> np.ndarray:
-        if self.rule == "white space":
-            return np.zeros(len(texts), bool)
+        if self.rule == "white space":  # special strings are found before a text is cut
+            found = [pc.match_substring(texts, s).to_numpy(zero_copy_only=False) for s in self.special]
+            return np.logical_or.reduce([np.zeros(len(texts), bool), *found])
         if self.rule == "whole":
             return np.ones(len(texts), bool)
         return pc.match_substring_regex(texts, _UNSURE).to_numpy(zero_copy_only=False).astype(bool)
