@@ -1,11 +1,12 @@
 """Mixing sources to target weights with Pareto order sampling.
 
-Every source gets a target share of all words. A document's expected number of copies is its
-source's target over the source's size, times the document's preference if there is one. The
-whole part of it is certain; the rest is the chance of one more copy. Documents are ranked by
-random odds over the odds of that chance, and those ranked first fill what the certain copies
-leave of the target. So each source comes down to a few numbers, its highest rank taken among
-them, and any table of its documents can be mixed without moving their texts.
+Every source gets a target share of all words. A document's expected number of copies is in
+proportion to its preference, up to a limit; what documents at the limit can't take goes to the
+others of their source. The whole part of it is certain; the rest is the chance of one more
+copy. Documents are ranked by random odds over the odds of that chance, and those ranked first
+fill what the certain copies leave of the target. So each source comes down to a few numbers, its
+highest rank taken among them, and any table of its documents can be mixed without moving their
+texts.
 """
 
 from __future__ import annotations
@@ -80,21 +81,41 @@ def chances(expected: Column, doc_id: Column, seed: int) -> tuple[Column, Column
     return certain, F.when(chance > 0, u / (1 - u) / (chance / (1 - chance)))
 
 
+def preferred_length(text: Column) -> Column:
+    """Preference of a text by its length, as long texts teach more than fragments: one more for each doubling."""
+    return F.floor(F.log2(F.coalesce(F.length(text), F.lit(0)) + F.lit(2.0))).cast("double")
+
+
+def copy_rates(sized: DataFrame, targets: DataFrame, most_copies: int) -> DataFrame:
+    """``source, source_size, target, rate``: at this rate times preference, a source's expected copies meet its target.
+
+    In order of falling preference, the documents before some place are at their limit of
+    copies, and those from there on share what is left in proportion to their preference.
+    """
+    groups = sized.groupBy("source", "preference").agg(F.sum("size").alias("size")).withColumn("preferred", F.col("size") * F.col("preference"))
+    order = [F.desc("preference")]
+    groups = running_total(groups, "source", order, "size").withColumnRenamed("before", "size_before")
+    groups = running_total(groups, "source", order, "preferred").withColumnRenamed("before", "preferred_before")
+    whole = groups.groupBy(F.col("source").alias("w")).agg(F.sum("preferred").alias("all_preferred"), F.min("preference").alias("least"))
+    known = broadcast_if_small(materialize(targets.join(whole, F.col("source").eqNullSafe(F.col("w"))).drop("w").withColumnRenamed("source", "s")))
+    level = F.try_divide(F.col("target") - F.col("size_before") * most_copies, F.col("all_preferred") - F.col("preferred_before"))
+    free = F.when(level * F.col("preference") <= most_copies, level)
+    joined = groups.join(known, F.col("source").eqNullSafe(F.col("s"))).groupBy("source", "source_size", "target", "all_preferred", "least")
+    at_limit = F.when(F.col("all_preferred") > 0, F.lit(float(most_copies)) / F.col("least")).otherwise(F.lit(0.0))
+    return joined.agg(F.max(free).alias("rate")).select("source", "source_size", "target", F.coalesce("rate", at_limit).alias("rate"))
+
+
 def plan_mix(
     sized: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 1
 ) -> DataFrame:
     """``source, source_size, target, rate, last_rank`` for ``sized(doc_id, source, size, preference)``.
 
-    ``rate`` times a document's preference is its expected number of copies, and documents
-    ranked up to ``last_rank`` get one more than is certain. The last one taken is that whose
-    middle the target still reaches, so a source misses its target by half a document at most.
+    Preferences are positive. ``rate`` times a document's preference, ``most_copies`` at most, is
+    its expected number of copies, and documents ranked up to ``last_rank`` get one more than is
+    certain. The last one taken is that whose middle the target still reaches, so a source misses its target by half a document at most.
     """
-    sums = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("preference")).alias("preferred"))
-    sums = materialize(sums)
-    targets = source_targets(sums, weights, most_copies).withColumnRenamed("source", "s").drop("source_size")
-    rate = F.coalesce(F.try_divide("target", "preferred"), F.lit(0.0))
-    plan = materialize(sums.join(targets, F.col("source").eqNullSafe(F.col("s"))).select("source", "source_size", "target", rate.alias("rate")))
+    sums = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    plan = materialize(copy_rates(sized, source_targets(sums, weights, most_copies), most_copies))
 
     small = broadcast_if_small(plan.withColumnRenamed("source", "s"))
     expected = F.least(F.col("rate") * F.col("preference"), F.lit(float(most_copies)))
@@ -115,11 +136,11 @@ def copies(plan_columns: dict[str, str], doc_id: Column, preference: Column, mos
     return certain + F.coalesce((rank <= last).cast("long"), F.lit(0))
 
 
-def size_documents(docs: DataFrame, preference: Column | None = None) -> DataFrame:
+def size_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, source, size, preference``, stored; the size is the number of words."""
     return materialize(docs.select(
         F.col("doc_id"), F.col("source"), word_count(F.col("text")).alias("size"),
-        F.lit(1.0).alias("preference") if preference is None else preference.cast("double").alias("preference")))
+        preferred_length(F.col("text")).alias("preference")))
 
 
 def mix_report(sized: DataFrame, plan: DataFrame) -> DataFrame:
@@ -138,7 +159,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     plan = broadcast_if_small(plan.select(
         F.col("source").alias(names["mix_source"]), F.col("rate").alias(names["rate"]), F.col("last_rank").alias(names["last_rank"])))
     joined = docs.join(plan, docs["source"].eqNullSafe(plan[names["mix_source"]]))
-    times = F.array_repeat(F.lit(1), copies(names, docs["doc_id"], F.lit(1.0)).cast("int"))
+    times = F.array_repeat(F.lit(1), copies(names, docs["doc_id"], preferred_length(docs["text"])).cast("int"))
     again = fresh_name("again", [*docs.columns, *names.values()])
     return joined.withColumn(again, F.explode(times)).drop(again, *names.values())
 

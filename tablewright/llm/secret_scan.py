@@ -10,6 +10,8 @@ one that a single owner copied into thousands of documents differs from a key fo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,32 @@ LIVE = (r"[0-9][^0-9]*[0-9]", r"[A-Z]", r"[a-z]")
 SPAN = "array<struct<start:bigint,kind:int,end:bigint,hash:bigint>>"
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sum of the first 1, 2, ... of an array's numbers.
+
+    Appending to an array copies it, so the sums are built in blocks of about the square root of
+    the array's size, and each block then gets the total of those before it.
+    """
+    start = F.array(F.lit(0).cast("long"))
+
+    def summed(parts: Column, size: Callable[[Column], Column]) -> Column:
+        return F.aggregate(parts, start, lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + size(x))))
+
+    def in_blocks(all_numbers: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(all_numbers))).cast("int")
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(all_numbers), F.lit(1)), F.greatest(width, F.lit(1)))
+        blocks = F.transform(firsts, lambda at: summed(F.slice(all_numbers, at, F.greatest(width, F.lit(1))), lambda x: x))
+        return with_value(blocks, lambda sums: with_value(summed(sums, lambda b: F.element_at(b, -1)), lambda before: F.flatten(
+            F.transform(sums, lambda b, i: F.transform(F.slice(b, F.lit(2), F.size(b)), lambda x: x + F.get(before, i))))))
+
+    return with_value(numbers, in_blocks)
+
+
 def spans(text: Column, kind: str) -> Column:
     """All spans of one kind in a text: leftmost matches without overlap, short ones dropped.
 
@@ -41,22 +69,20 @@ def spans(text: Column, kind: str) -> Column:
     # a run of a single class is as long as it can be, so its least length can be asked for at once
     pattern = pattern if group else pattern.replace("]+", f"]{{{least - 4 * (kind == 'access')},}}")
     between = F.split(text, pattern, -1)
-    found = F.arrays_zip(
-        between.alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    none = F.lit(None).cast(SPAN)
-    empty = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
-
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["before"])
-        end = start + F.length(x["match"])
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), F.xxhash64(x["value"]).alias("hash"))
-        keep = F.length(x["value"]) >= least
+    match = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else match
+    ends = running_sums(F.zip_with(between, match, lambda b, m: (F.length(b) + F.coalesce(F.length(m), F.lit(0))).cast("long")))
+    found = F.arrays_zip(ends.alias("end"), match.alias("match"), value.alias("value"))
+
+    def keep(x: Column) -> Column:  # what follows the last match has none
+        kept = x["match"].isNotNull() & (F.length(x["value"]) >= least)
         for looks in LIVE if kind not in BASE else ():
-            keep = keep & x["value"].rlike(looks)
-        return F.struct(F.coalesce(end, start).alias("at"), F.when(keep, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+            kept = kept & x["value"].rlike(looks)
+        return kept
 
-    return F.coalesce(F.when(F.size(between) > 1, F.aggregate(found, empty, step, lambda x: x["spans"])), F.coalesce(none, F.array().cast(SPAN)))
+    placed = F.transform(F.filter(found, keep), lambda x: F.struct(
+        (x["end"] - F.length(x["match"])).alias("start"), F.lit(number).alias("kind"), x["end"].alias("end"), F.xxhash64(x["value"]).alias("hash")))
+    return F.when(F.size(between) > 1, placed).otherwise(F.array().cast(SPAN))
 
 
 def written(found: Column) -> Column:
