@@ -6,7 +6,8 @@ chunks are joined where both encodings end a piece of text at the same character
 token that the left chunk's end could still change. Tokenizers of the supported kind look only
 forward from such a point, so both sides equal the encoding of the whole text there. Documents
 where some pair of chunks has no such point are tried again with a wider overlap, which in the
-end covers the whole document.
+end covers the whole document. Chunks are at least as long as their overlap, so each try encodes
+a document twice at most.
 """
 
 from __future__ import annotations
@@ -28,6 +29,13 @@ CHUNK, OVERLAP, WIDER = 32_768, 256, 8
 LEAST_MARGIN = 3
 
 
+def chunk_places(length: int, chunk: int, overlap: int) -> list[tuple[int, int]]:
+    """First and last character (exclusive) of each chunk of a text; only the last one has nothing after it to repeat."""
+    places = [(at, min(at + chunk + overlap, length)) for at in range(0, length, chunk)]
+    last = next((k for k, (_, end) in enumerate(places) if end == length), 0)
+    return places[:last + 1]
+
+
 def piece_ends(encoding, text: str) -> list[tuple[int, int]]:
     """(character after a piece, ids up to there) for each piece of ``text`` that doesn't end in white space."""
     words, offsets = encoding.word_ids, encoding.offsets
@@ -84,21 +92,19 @@ def _count_huge(huge: DataFrame, spec: str, kind: str, chunk: int, overlap: int)
     known = f"row long, doc_id {kind}, n_bytes long"
     columns = f"{known}, chunk int, n long, head {ends}, tail {ends}"
 
-    def cut(width: int):
+    def cut(chunk: int, width: int):
         def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
                 for row in batch.to_pylist():
                     text = row.pop("text")
-                    starts = range(0, len(text), chunk)
-                    last = next(k for k, at in enumerate(starts) if at + chunk + width >= len(text))
-                    for k in range(last + 1):
-                        piece = text[starts[k]:starts[k] + chunk + width]
+                    places = chunk_places(len(text), chunk, width)
+                    for k, (start, end) in enumerate(places):
                         yield pa.RecordBatch.from_pydict(
                             {n: pa.array([v], batch.schema.field(n).type) for n, v in row.items()}
-                            | {"chunk": pa.array([k], pa.int32()), "last": [k == last], "text": [piece]})
+                            | {"chunk": pa.array([k], pa.int32()), "last": [k == len(places) - 1], "text": [text[start:end]]})
         return chunks
 
-    def encode(width: int):
+    def encode(chunk: int, width: int):
         def chunk_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokenizer = encoder(spec).tokenizer
             margin = max([LEAST_MARGIN, *(len(t.content) for t in tokenizer.get_added_tokens_decoder().values())])
@@ -130,11 +136,13 @@ def _count_huge(huge: DataFrame, spec: str, kind: str, chunk: int, overlap: int)
 
     # The text must keep its row number when a task runs again, so the huge rows are stored first.
     waiting = materialize(huge.select("row", "doc_id", "n_bytes", "text"))
-    parts = []
+    parts, tasks = [], int(waiting.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
-        pieces = waiting.mapInArrow(cut(overlap), f"{known}, chunk int, last boolean, text string")
-        spread = pieces.repartition(F.col("row"), F.col("chunk"))
-        counted = spread.mapInArrow(encode(overlap), columns)
+        size = max(chunk, overlap)
+        pieces = waiting.mapInArrow(cut(size, overlap), f"{known}, chunk int, last boolean, text string")
+        # a fixed number of tasks: chunks are small for the time that they take
+        spread = pieces.repartition(tasks, F.col("row"), F.col("chunk"))
+        counted = spread.mapInArrow(encode(size, overlap), columns)
         by_row = counted.groupBy("row", "doc_id", "n_bytes").agg(
             F.sort_array(F.collect_list(F.struct("chunk", "n", "head", "tail"))).alias("chunks"))
         joined = materialize(by_row.mapInArrow(join, f"{known}, n_tokens long"))
