@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.operators.lookup import broadcast_if_small
 from tablewright.session import materialize
@@ -61,6 +62,27 @@ def number_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], nam
     return keyed.join(broadcast_if_small(starts), same).select(*df.columns, (F.col("_number") - F.col("_start") + 1).alias(name))
 
 
+def with_last_known(df: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
+    """Append ``name``: the latest non-null ``value`` up to each row in ``order``, null before the first one.
+
+    Rows are range-partitioned on ``order``. Each partition starts from the last value known
+    before it, which is one value a partition on the driver, so no task sees more than its range.
+    """
+    ranged = df.withColumn(name, value).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumn("_rowid", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("_rowid"), _ROW_BITS)
+    last = F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_rowid")))
+    before, known = [], None
+    for r in ranged.groupBy(part.alias("_part")).agg(last.alias("_last")).orderBy("_part").collect():
+        before.append((r["_part"], known))
+        known = known if r["_last"] is None else r["_last"]
+    fields = [T.StructField("_at", T.LongType()), T.StructField("_before", ranged.schema[name].dataType)]
+    before = df.sparkSession.createDataFrame(before, T.StructType(fields))
+    here = F.last(name, ignorenulls=True).over(Window.partitionBy("_part").orderBy("_rowid"))
+    filled = ranged.withColumn("_part", part).withColumn(name, here).join(F.broadcast(before), F.col("_part") == F.col("_at"))
+    return filled.select(*df.columns, F.coalesce(name, "_before").alias(name))
+
+
 def number_bounded(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Prepend ``name`` = 1..N in ``order`` for a result whose row count is bounded by design."""
     w = Window.orderBy(*order)

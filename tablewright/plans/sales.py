@@ -65,14 +65,17 @@ def line_total(quantity: str = "quantity", price: str = "unit_price", discount:
     return F.col(quantity) * F.col(price) * (F.lit(1.0) - F.col(discount))
 
 
-def tidy_lines(lines: DataFrame) -> DataFrame:
-    """Per-line cleaning after de-duplication: branch and payment text, line total, sale date."""
+def tidy_lines(lines: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Per-line cleaning after de-duplication: branch and payment text, line total, sale date.
+
+    Columns named in ``also`` are passed on as they are.
+    """
     dated = with_dates(lines, {"sale_date": parse_date_first_match("sale_date", SALE_DATE_FORMATS, what="sale_date")})
     return dated.withColumns({
         "branch": title_text(strip_text("branch")),
         "payment_method": capitalize_text("payment_method"),
         "total": line_total(),
-    }).select(*CLEAN_COLUMNS)
+    }).select(*CLEAN_COLUMNS, *also)
 
 
 def clean_sales(receipts: DataFrame) -> DataFrame:

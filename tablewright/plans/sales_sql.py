@@ -86,3 +86,36 @@ RECEIPTS_FIRST_LINES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY line_no) AS BIGINT) AS position, *
 FROM store_receipts ORDER BY line_no LIMIT 10
 """
+
+# A date with two readings takes the one nearer to the last line before it that has one reading.
+DATED_LINES_SQL = f"""
+WITH t AS (
+  SELECT c.*, r.sale_date AS typed_date,
+         CASE WHEN regexp_full_match(r.sale_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+               AND try_cast(split_part(r.sale_date, '/', 1) AS INT) <= 12 AND try_cast(split_part(r.sale_date, '/', 2) AS INT) <= 12
+               AND try_cast(split_part(r.sale_date, '/', 1) AS INT) <> try_cast(split_part(r.sale_date, '/', 2) AS INT)
+              THEN CAST(strptime(r.sale_date, '%d/%m/%Y') AS DATE) END AS other
+  FROM ({CLEAN_SALES_SQL}) c JOIN (SELECT DISTINCT line_no, sale_id, sale_date FROM store_receipts) r
+    ON c.line_no = r.line_no AND c.sale_id IS NOT DISTINCT FROM r.sale_id),
+k AS (SELECT *, CASE WHEN other IS NULL THEN sale_date END AS sure FROM t),
+n AS (SELECT *, coalesce(last_value(sure IGNORE NULLS) OVER (ORDER BY line_no ROWS UNBOUNDED PRECEDING),
+                         first_value(sure IGNORE NULLS) OVER (ORDER BY line_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS near
+      FROM k)
+SELECT line_no, sale_id, typed_date, sale_date AS read_date,
+       CASE WHEN abs(other - near) < abs(sale_date - near) THEN other ELSE sale_date END AS sale_date
+FROM n
+"""
+
+MONTHLY_SALES_SQL = f"""
+WITH c AS ({CLEAN_SALES_SQL}), d AS ({DATED_LINES_SQL}),
+l AS (SELECT c.* EXCLUDE (sale_date), CAST(date_trunc('month', d.sale_date) AS DATE) AS sale_month
+      FROM c JOIN d USING (line_no) QUALIFY row_number() OVER (PARTITION BY c.sale_id ORDER BY line_no DESC) = 1),
+g AS (
+  SELECT 'total' AS level, sale_month, NULL AS branch, NULL AS branch_city, NULL AS category, count(*) AS lines, coalesce(sum(total), 0) AS revenue
+  FROM l GROUP BY sale_month
+  UNION ALL SELECT 'branch', sale_month, branch, branch_city, NULL, count(*), coalesce(sum(total), 0) FROM l GROUP BY ALL
+  UNION ALL SELECT 'category', sale_month, branch, branch_city, category, count(*), coalesce(sum(total), 0) FROM l GROUP BY ALL)
+SELECT g.*, b.revenue AS revenue_year_before
+FROM g LEFT JOIN g b ON g.level = b.level AND g.sale_month = b.sale_month + INTERVAL 12 MONTH AND g.branch IS NOT DISTINCT FROM b.branch
+  AND g.branch_city IS NOT DISTINCT FROM b.branch_city AND g.category IS NOT DISTINCT FROM b.category
+"""
