@@ -136,37 +136,60 @@ class Trie:
             self.link(a[near], b[near])
 
 
+def _below(subtrees: DataFrame, parts: int) -> DataFrame:
+    """Each subtree's values in ``parts`` tries, with another part of the bits below ``depth`` first in each.
+
+    Columns are ``node, path, depth, top, value``: ``path`` tells which parts came first, ``depth``
+    how many bits they have, and ``top`` which bits these are; values with equal ones agree in them.
+    """
+    shift = lambda side, value, by: F.call_function(side, value, by.cast("int"))
+    value, left, one = F.col("value"), F.lit(BITS) - F.col("depth"), F.lit(1).cast("long")
+    lower = F.when(F.col("depth") == 0, F.lit(-1)).otherwise(shift("shiftleft", one, left) - 1)
+
+    def turned(i: int):
+        at, end = F.floor(left * i / parts), F.floor(left * (i + 1) / parts)
+        rest = value.bitwiseAND(lower)
+        first = rest if not i else shift("shiftleft", rest, at).bitwiseOR(shift("shiftrightunsigned", rest, left - at)).bitwiseAND(lower)
+        return F.struct((F.col("path") * (parts + 1) + i + 1).alias("path"), (F.col("depth") + end - at).cast("int").alias("depth"),
+                        value.bitwiseAND(F.bitwise_not(lower)).bitwiseOR(first).alias("value"))
+
+    tries = subtrees.select("node", F.explode(F.array(*map(turned, range(parts)))).alias("t")).select("node", "t.*")
+    return tries.withColumn("top", shift("shiftrightunsigned", F.col("value"), F.lit(BITS) - F.col("depth")))
+
+
 def linked_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS, most_in_block: int = MOST_IN_BLOCK) -> DataFrame:
     """Links ``(a, b)`` between the fingerprints in ``distinct.bits`` that connect all within ``most_bits`` of each other.
 
     Enough links for the same components, not every pair: below one first part, a task returns
-    each fingerprint once at most. A part shared by more than ``most_in_block`` fingerprints is
-    dealt out by blocks of its values, and each pair of blocks is joined by itself.
+    each fingerprint once at most. A subtree of more than ``most_in_block`` fingerprints is dealt
+    out by blocks of its values, and each pair of blocks is joined by itself, so a value is copied
+    once for each block. Where that would be more than ``most_bits + 1`` copies, the subtree is
+    first split like the whole: its fingerprints within the budget also agree on a part of the bits below.
     """
-    parts = most_bits + 1
-    edges = [BITS * i // parts for i in range(parts + 1)]
-
-    def turned(i: int):
-        """The bits with part ``i`` first."""
-        at = edges[i]
-        return F.col("bits") if not at else F.shiftleft("bits", at).bitwiseOR(F.shiftrightunsigned("bits", BITS - at))
-
-    tries = distinct.select("bits", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("part"), turned(i).alias("value"), F.shiftrightunsigned(turned(i), BITS - (edges[i + 1] - edges[i])).alias("top"))
-        for i in range(parts)])).alias("t")).select(F.col("bits").alias("node"), "t.*")
-    sizes = tries.groupBy("part", "top").agg(F.count("*").alias("n")).where(F.col("n") > most_in_block)
-    crowded = materialize(sizes.select("part", "top", F.ceil(F.col("n") / most_in_block).cast("int").alias("blocks")))
-    keyed = tries.join(crowded, ["part", "top"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    parts, group = most_bits + 1, ["path", "top"]
+
+    def crowded(tries: DataFrame) -> DataFrame:
+        sizes = tries.groupBy(*group).agg(F.count("*").alias("n")).where(F.col("n") > most_in_block)
+        return materialize(sizes.select(*group, F.ceil(F.col("n") / most_in_block).cast("int").alias("blocks")))
+
+    tries = _below(distinct.select(F.col("bits").alias("node"), F.col("bits").alias("value"), F.lit(0).alias("path"), F.lit(0).alias("depth")), parts)
+    large = crowded(tries)
+    huge = large.where(F.col("blocks") > parts).select(*group)
+    if not huge.isEmpty():
+        deeper = _below(tries.join(huge, group, "left_semi"), parts)
+        large = large.where(F.col("blocks") <= parts).unionByName(crowded(deeper))
+        tries = tries.join(huge, group, "left_anti").unionByName(deeper)
+    keyed = tries.join(large, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     block = F.pmod(F.xxhash64("value"), F.col("blocks")).cast("int")
     dealt = keyed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     unit = dealt.select(
-        "part", "top", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "value", "node")
-    order = ["part", "top", "x", "y"]
+        *group, F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "depth", "value", "node")
+    order = [*group, "x", "y"]
     sorted_units = unit.repartition(*order).sortWithinPartitions(*order, F.col("value").bitwiseXOR(F.lit(-(1 << 63))))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_units(batches, order):
-            yield _spanning_links(table, order, edges, most_bits)
+            yield _spanning_links(table, order, most_bits)
 
     return sorted_units.mapInArrow(join, "a long, b long")
 
@@ -200,13 +223,13 @@ def _unit_starts(table: pa.Table, order: list[str]) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _spanning_links(table: pa.Table, order: list[str], edges: list[int], budget: int) -> pa.RecordBatch:
+def _spanning_links(table: pa.Table, order: list[str], budget: int) -> pa.RecordBatch:
     starts = _unit_starts(table, order)
     ends = np.append(starts[1:], table.num_rows)
     trie = Trie(table.column("value").to_numpy().view(np.uint64))
-    sizes = np.diff(edges)[table.column("part").to_numpy()[starts]]
-    for depth in np.unique(sizes):  # below a part that all values of a unit share
-        a, b = starts[sizes == depth], ends[sizes == depth]
+    depths = table.column("depth").to_numpy()[starts]
+    for depth in np.unique(depths):  # below the bits that all values of a unit share
+        a, b = starts[depths == depth], ends[depths == depth]
         trie.join(np.stack([a, b, a, b, np.zeros_like(a)], 1).astype(np.int64), int(depth), budget)
     node = table.column("node").to_numpy()
     moved = np.flatnonzero(trie.label != np.arange(len(node)))
