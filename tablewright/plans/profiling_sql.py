@@ -56,3 +56,17 @@ UNION ALL SELECT 'type', c, t, NULL FROM (VALUES ('employee_id', 'string'), ('em
   ('rating', 'double')) v(c, t)
 UNION ALL SELECT 'frequency', 'active', active, count(*) FROM staff_roster GROUP BY active
 """
+
+# Every row gives each ordered pair of its columns; rows beyond the most frequent partner of a value are exceptions.
+COLUMN_DEPENDENCIES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, determinant, dependent, count(*) AS determinant_values, CAST(sum(rows - most) AS BIGINT) AS exceptions
+FROM (
+  SELECT determinant, dependent, v, sum(n) AS rows, max(n) AS most
+  FROM (
+    WITH u AS (
+      SELECT id, c, v FROM (SELECT row_number() OVER () AS id, CAST(COLUMNS(*) AS VARCHAR) FROM {t})
+      UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(* EXCLUDE (id)))))
+    SELECT a.c AS determinant, b.c AS dependent, a.v AS v, b.v AS w, count(*) AS n
+    FROM u a JOIN u b ON a.id = b.id AND a.c <> b.c GROUP BY ALL)
+  GROUP BY ALL)
+GROUP BY ALL""" for t in ("staff_roster", "cruise_bookings", "store_receipts"))
