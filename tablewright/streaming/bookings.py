@@ -3,14 +3,10 @@
 ``clean_stream`` parses the two dates of each arriving booking (a value that does not read
 fails the stream) and drops a row when an equal row, all twenty columns with nulls equal, was
 already emitted, however long ago: the de-duplication state holds every distinct row seen.
-On a large cluster that state belongs in the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``), which keeps it on local disk with
-checkpointed snapshots instead of executor memory.
+The state lies on disk in RocksDB, with checkpointed snapshots.
 
 The running totals read the cleaned output as a stream of their own and keep one row per ship
-or per booking month; late bookings update the month they belong to, as long as they are
-less than ``MONTH_LATENESS`` behind the latest booking date seen (months older than that are
-final and their state is dropped).
+or per booking month; a late booking updates the month it belongs to, however late it is.
 """
 
 from __future__ import annotations
@@ -25,6 +21,7 @@ from tablewright.sources.tables import CRUISE_BOOKINGS
 from tablewright.streaming.runner import read_table_stream, run_available
 from tablewright.streaming.totals import merge_into_store, read_totals
 
+
 def clean_stream(raw: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
     """Streaming cleaning: parse dates, then drop rows equal to any row already emitted."""
     parsed = raw.withColumns({
