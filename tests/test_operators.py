@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import exact_quantiles
+from tablewright.operators import duplicate_totals, exact_quantiles
 from tablewright.operators import quantiles as quantiles_module
 
 ROWS = [("a", v) for v in [1.0, 2.0, 4.0, 9.0, 9.0, None]] + [("b", 5.0)] + [(None, v) for v in [3.0, 1.0, 2.0]] \
@@ -93,3 +93,14 @@ def test_csv_round_trip_keeps_empty_text_apart_from_null(spark, scratch):
     write_csv(df, path)
     assert sorted(read_csv(spark, path, df.schema).collect(), key=lambda r: r["k"]) == sorted(
         df.collect(), key=lambda r: r["k"])
+
+
+def test_duplicates_are_counted_without_moving_texts(spark):
+    """Made-up rows: nulls in different places, both zeros and joined texts, with a nested column."""
+    rows = [(None, "a", 0.0, [1]), ("a", None, 0.0, [1]), ("a", None, -0.0, [1]), ("a", None, 0.0, [2]), ("ab", "c", None, None), ("a", "bc", None, None), ("a", "bc", None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, z double, parts array<int>")
+    assert tuple(duplicate_totals(df).first()) == (7, 5, 2)
+    assert tuple(duplicate_totals(df, ["parts"]).first()) == (7, 4, 3)
+    assert tuple(duplicate_totals(df.limit(0)).first()) == (0, 0, 0)
+    moved = [line for line in duplicate_totals(df)._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(" in line]
+    assert moved and not any("hashpartitioning(x#" in line for line in moved)
