@@ -1,9 +1,8 @@
 """Profiling a raw table before it is cleaned.
 
 Everything per column is computed in as few scans as possible: per-column counts share one
-aggregate, category frequencies are an unpivot followed by one grouped count, and the full
-profile report derives row, null, duplicate and frequency figures from a single grouping of
-identical rows (each group weighted by its number of copies), so the table is read once.
+aggregate, and category frequencies are an unpivot followed by one grouped count. Duplicates are
+counted by hashes of the rows, so no task holds whole rows.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators.dedup import copy_groups
+from tablewright.operators.dedup import duplicate_totals
 from tablewright.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.DecimalType)
@@ -89,29 +88,23 @@ def profile_report(df: DataFrame, frequency_columns: Sequence[str]) -> DataFrame
 
     Metrics: ``rows``; ``columns``; ``duplicates`` (surplus identical copies: three equal rows
     count 2); per column ``nulls`` and ``type`` (type name in ``value_text``); per listed column
-    and value, null included, ``frequency``. One scan of the table feeds all of them.
+    and value, null included, ``frequency``.
     """
     spark: SparkSession = df.sparkSession
-    groups = copy_groups(df)
-    totals = groups.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("_rows"),
-        F.count(F.lit(1)).cast("long").alias("_distinct"),
-        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("copies"))), F.lit(0)).cast("long").alias(f"_n{i}")
-          for i, c in enumerate(df.columns)],
-    )
+    totals = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)]).crossJoin(duplicate_totals(df))
     null_str = F.lit(None).cast("string")
     metric_cells = [
         F.struct(F.lit("rows").alias("metric"), null_str.alias("column_name"), null_str.alias("value_text"),
-                 F.col("_rows").alias("count")),
+                 F.col("rows_before").alias("count")),
         F.struct(F.lit("duplicates").alias("metric"), null_str.alias("column_name"), null_str.alias("value_text"),
-                 (F.col("_rows") - F.col("_distinct")).alias("count")),
+                 F.col("removed").alias("count")),
     ] + [
         F.struct(F.lit("nulls").alias("metric"), F.lit(c).alias("column_name"), null_str.alias("value_text"),
                  F.col(f"_n{i}").alias("count"))
         for i, c in enumerate(df.columns)
     ]
     from_totals = totals.select(F.explode(F.array(*metric_cells)).alias("_m")).select("_m.*")
-    frequencies = value_frequencies(groups, frequency_columns, weight="copies").select(
+    frequencies = value_frequencies(df, frequency_columns).select(
         F.lit("frequency").alias("metric"), "column_name", "value_text", F.col("rows").alias("count")
     )
     constants = spark.createDataFrame(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import duplicate_totals, exact_quantiles
 from tablewright.operators import quantiles as quantiles_module
+from tablewright.operators.profile import profile_report
 
 ROWS = [("a", v) for v in [1.0, 2.0, 4.0, 9.0, 9.0, None]] + [("b", 5.0)] + [(None, v) for v in [3.0, 1.0, 2.0]] \
     + [("c", None)] + [("d", float(v % 17)) for v in range(200)]
@@ -102,5 +103,6 @@ def test_duplicates_are_counted_without_moving_texts(spark):
     assert tuple(duplicate_totals(df).first()) == (7, 5, 2)
     assert tuple(duplicate_totals(df, ["parts"]).first()) == (7, 4, 3)
     assert tuple(duplicate_totals(df.limit(0)).first()) == (0, 0, 0)
-    moved = [line for line in duplicate_totals(df)._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(" in line]
-    assert moved and not any("hashpartitioning(x#" in line for line in moved)
+    for counted in (duplicate_totals(df), profile_report(df.drop("parts"), ["y"])):
+        moved = [line for line in counted._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(" in line]
+        assert moved and not any("hashpartitioning(x#" in line for line in moved)
