@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import duplicate_totals, exact_quantiles
 from tablewright.operators import quantiles as quantiles_module
+from tablewright.operators.lookup import fits_broadcast
 from tablewright.operators.profile import profile_report
 
 ROWS = [("a", v) for v in [1.0, 2.0, 4.0, 9.0, 9.0, None]] + [("b", 5.0)] + [(None, v) for v in [3.0, 1.0, 2.0]] \
@@ -106,3 +107,8 @@ def test_duplicates_are_counted_without_moving_texts(spark):
     for counted in (duplicate_totals(df), profile_report(df.drop("parts"), ["y"])):
         moved = [line for line in counted._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(" in line]
         assert moved and not any("hashpartitioning(x#" in line for line in moved)
+
+
+def test_tables_over_64_mb_are_not_sent_through_the_driver(spark):
+    long = spark.range(1000).select(F.repeat(F.lit("x"), 70_000).alias("text"))
+    assert not fits_broadcast(long) and fits_broadcast(long.limit(900))
