@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.frames import documents, slices, store, tokenizer_file
-from tablewright.llm.tokens import encoder, read_spec
+from tablewright.llm.tokens import encoder, read_spec, release_encoders
 
 SEQUENCE_LENGTH = 4096
 DIMENSIONS, BITS, BUCKETS = 4, 12, 1024
@@ -109,6 +109,7 @@ def pack_documents(
                 "n_tokens": pa.array(counts, pa.int64()), "ids": pa.array(data, pa.binary())})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         part = TaskContext.get().partitionId()
         sequence, filled = part << 40, 0
         rest: list[tuple] = []  # pieces of the sequence that is being filled

@@ -167,3 +167,9 @@ class WordEncoder:
 def encoder(spec: str) -> WordEncoder:
     """One encoder for each tokenizer and Python worker, kept from task to task."""
     return WordEncoder(spec)
+
+
+def release_encoders() -> None:
+    """Give back the memory of this worker's encoders, for tasks that follow the encoding and need the room."""
+    encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
