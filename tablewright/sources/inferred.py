@@ -1,9 +1,10 @@
 """Loading CSV files whose column types nobody declared.
 
 All columns are read as text. One aggregation over the rows then tells, for every column at once,
-which types and date formats fit all of its values, and its first value in file order as a
-sample. It holds a few flags per column and merges between tasks, so files of any size are
-looked at whole, in one pass. The columns are cast to what was found and stored as tables.
+whether the type that its first rows suggest fits all of its values, and its first value in file
+order as a sample. It holds a few flags per column and merges between tasks, so files of any size
+are looked at whole; a second pass is made only where a later value rules out what the first rows
+suggest. The columns are cast to what was found and stored as tables.
 
 A column gets the first of these types that fits every value: ``bigint``, ``double``, ``date`` in a
 single format, else ``string``. White space around a number or a date makes it text, and so does a
@@ -26,6 +27,7 @@ from tablewright.sources.store import TableStore
 DATE_FORMATS = {"yyyy-MM-dd": ("ymd", "-"), "yyyy/M/d": ("ymd", "/"), "M/d/yyyy": ("mdy", "/"), "d/M/yyyy": ("dmy", "/")}
 WHOLE_NUMBER = r"^[+-]?\d+\z"
 DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+FIRST_ROWS = 1000
 REPORT = "column_name string, ordinal bigint, inferred_type string, date_format string, sample_value string"
 
 
@@ -61,26 +63,41 @@ def as_date(text: Column, fmt: str) -> Column:
     return F.make_date(year, month, day)
 
 
-def infer_columns(raw: DataFrame, order: Column) -> list[tuple[str, int, str, str | None, str | None]]:
+def _fits(text: Column, kind: str, fmt: str | None) -> Column:
+    return is_date(text, fmt) if fmt else is_whole_number(text) if kind == "bigint" else is_decimal_number(text)
+
+
+def _narrow(rows: DataFrame, kinds: Mapping[str, list], place: str | None = None) -> tuple[dict[str, list], dict[str, str | None]]:
+    """The ``kinds`` of each column that no value in ``rows`` rules out, and its first value by ``place``."""
+    found = []
+    for i, (name, possible) in enumerate(kinds.items()):
+        text = F.col(f"`{name}`")
+        fits = F.array(*[F.bool_and(F.when(text.isNotNull(), _fits(text, *k))) for k in possible])
+        sample = F.min_by(text, F.when(text.isNotNull(), F.col(f"`{place}`"))) if place else F.lit(None)
+        found.append(F.struct(fits.alias("fits"), sample.alias("sample")).alias(f"c{i}"))
+    row = rows.agg(*found).first()
+    left = {name: [k for k, ok in zip(possible, row[i].fits) if ok is not False] for i, (name, possible) in enumerate(kinds.items())}
+    return left, {name: row[i].sample for i, name in enumerate(kinds)}
+
+
+def infer_columns(raw: DataFrame, place: str) -> list[tuple[str, int, str, str | None, str | None]]:
     """Name, position from 1, type, date format and sample value of every text column of ``raw``.
 
-    The sample is the column's first value by ``order``. A column without values is text.
+    The sample is the column's first value by the column ``place``. A column without values is text.
+    The first rows rule out most types; the first one left is then tried on all rows, and the others
+    only for columns where it fails.
     """
-    found, place = [], max(raw.columns, key=len) + "_order"
-    for i, name in enumerate(raw.columns):
-        text = F.col(f"`{name}`")
-        flags = [is_whole_number(text), is_decimal_number(text), *(is_date(text, f) for f in DATE_FORMATS)]
-        found.append(F.struct(
-            F.array(*[F.bool_and(F.when(text.isNotNull(), f)) for f in flags]).alias("fits"),
-            F.min_by(text, F.when(text.isNotNull(), F.col(f"`{place}`"))).alias("sample")).alias(f"c{i}"))
-    row = raw.withColumn(place, order).agg(*found).first()
-    kinds = [("bigint", None), ("double", None), *(("date", f) for f in DATE_FORMATS)]
-    out = []
-    for i, name in enumerate(raw.columns):
-        fits, sample = row[f"c{i}"]
-        kind, fmt = next((k for k, ok in zip(kinds, fits) if ok), ("string", None))
-        out.append((name, i + 1, kind, fmt, sample))
-    return out
+    texts = raw.drop(place)
+    every = [("bigint", None), ("double", None), *(("date", f) for f in DATE_FORMATS)]
+    first_rows = raw.sparkSession.createDataFrame(texts.head(FIRST_ROWS), texts.schema)
+    kinds, _ = _narrow(first_rows, dict.fromkeys(texts.columns, every))
+    tried = {name: possible if possible == every else possible[:1] for name, possible in kinds.items()}
+    fitting, samples = _narrow(raw, tried, place)
+    others = {name: kinds[name][len(tried[name]):] for name in kinds if not fitting[name]}
+    if any(others.values()):
+        fitting |= _narrow(raw, {name: possible for name, possible in others.items() if possible})[0]
+    typed = {name: possible[0] if possible and samples[name] is not None else ("string", None) for name, possible in fitting.items()}
+    return [(name, i, *typed[name], samples[name]) for i, name in enumerate(kinds, 1)]
 
 
 def cast_columns(raw: DataFrame, found: Sequence[tuple]) -> DataFrame:
@@ -92,10 +109,11 @@ def cast_columns(raw: DataFrame, found: Sequence[tuple]) -> DataFrame:
     return raw.select(*columns)
 
 
-def read_untyped_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """CSV files with a header, every column as text under the header's names."""
+def read_untyped_csv(spark: SparkSession, path: str | Sequence[str]) -> tuple[DataFrame, str]:
+    """CSV files with a header, every column as text under the header's names, and the name of a last column that rises in file order."""
     header = spark.read.options(**CSV_OPTIONS).csv(path if isinstance(path, str) else list(path)).columns
-    return read_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in header]))
+    place = max(header, key=len) + "_order"
+    return read_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in header]), place=place), place
 
 
 def load_inferred_csv(spark: SparkSession, files: Mapping[str, str | Sequence[str]], store_root: str) -> DataFrame:
@@ -103,11 +121,9 @@ def load_inferred_csv(spark: SparkSession, files: Mapping[str, str | Sequence[st
 
     Every row is kept. Returns what was found for each column of each table.
     """
-    in_file = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-
     def infer(name: str) -> tuple[DataFrame, list[tuple]]:
-        raw = read_untyped_csv(spark, files[name])
-        found = infer_columns(raw, in_file)
+        raw, place = read_untyped_csv(spark, files[name])
+        found = infer_columns(raw, place)
         return cast_columns(raw, found), found
 
     tables = dict(zip(files, in_parallel(infer, files)))

@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from tablewright.sources import inferred
+from tablewright.sources import csv_records, inferred
 from tablewright.sources.store import TableStore
 
 # made-up values
@@ -66,3 +66,17 @@ def test_file_without_rows(spark, tmp_path):
     (tmp_path / "none" / "part-0.csv").write_text("a,b\n", encoding="utf-8")
     report = inferred.load_inferred_csv(spark, files, str(tmp_path / "store"))
     assert [tuple(r) for r in report.collect()] == [("none", "a", 1, "string", None, None), ("none", "b", 2, "string", None, None)]
+
+
+def test_later_rows_change_what_the_first_suggest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "PIECE_BYTES", 40)
+    monkeypatch.setattr(inferred, "FIRST_ROWS", 2)
+    # made-up values
+    lines = ["whole,late,day,text,rare", "1,1,1/2/2024,7,", "2,2,3/4/2024,8,", "3,2.5,31/12/2024,nine,", "4,4,5/5/2024,10,2024-01-05"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    report = inferred.load_inferred_csv(spark, {"t": str(tmp_path / "in")}, str(tmp_path / "store")).collect()
+    assert [tuple(r)[1:] for r in report] == [
+        ("whole", 1, "bigint", None, "1"), ("late", 2, "double", None, "1"), ("day", 3, "date", "d/M/yyyy", "1/2/2024"),
+        ("text", 4, "string", None, "7"), ("rare", 5, "date", "yyyy-MM-dd", "2024-01-05")]
+    assert TableStore(spark, str(tmp_path / "store")).read("t").count() == 4
