@@ -1,10 +1,10 @@
 """Loading CSV files whose column types nobody declared.
 
-All columns are read as text. One aggregation over the rows then tells, for every column at once,
-whether the type that its first rows suggest fits all of its values, and its first value in file
-order as a sample. It holds a few flags per column and merges between tasks, so files of any size
-are looked at whole; a second pass is made only where a later value rules out what the first rows
-suggest. The columns are cast to what was found and stored as tables.
+All columns are read as text. A table is stored in the types that its first rows suggest, and while
+it is written every value is checked: whether the suggested type fits all of them, and which is the
+first in file order, as a sample. The checks hold a few flags per column and merge between tasks, so
+files of any size are looked at whole. Only where a later value rules out what the first rows
+suggest are the files read again and the table stored anew.
 
 A column gets the first of these types that fits every value: ``bigint``, ``double``, ``date`` in a
 single format, else ``string``. White space around a number or a date makes it text, and so does a
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ from tablewright.sources.store import TableStore
 DATE_FORMATS = {"yyyy-MM-dd": ("ymd", "-"), "yyyy/M/d": ("ymd", "/"), "M/d/yyyy": ("mdy", "/"), "d/M/yyyy": ("dmy", "/")}
 WHOLE_NUMBER = r"^[+-]?\d+\z"
 DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+EVERY_KIND = [("bigint", None), ("double", None), *(("date", f) for f in DATE_FORMATS)]
+TEXT = ("string", None)
 FIRST_ROWS = 1000
 REPORT = "column_name string, ordinal bigint, inferred_type string, date_format string, sample_value string"
 
@@ -41,72 +43,98 @@ def is_decimal_number(text: Column) -> Column:
     return text.rlike(DECIMAL_NUMBER) & (F.abs(text.try_cast("double")) < float("inf"))
 
 
-def _date_parts(text: Column, fmt: str) -> tuple[Column, Column, Column, Column]:
-    """Whether a text has the shape of a format, and its year, month and day."""
-    order, sign = DATE_FORMATS[fmt]
-    shape = sign.join(r"\d{4}" if part == "y" else r"\d{1,2}" for part in order)
-    parts = F.split(text, sign)
-    return text.rlike(rf"^{shape}\z"), *(F.get(parts, F.lit(order.index(part))).try_cast("int") for part in "ymd")
-
-
 def is_date(text: Column, fmt: str) -> Column:
     """Whether a text is a real date in one of ``DATE_FORMATS``."""
-    shaped, year, month, day = _date_parts(text, fmt)
-    first = F.make_date(year, F.least(F.greatest(month, F.lit(1)), F.lit(12)), F.lit(1))
-    real = month.between(1, 12) & day.between(1, F.dayofmonth(F.last_day(first)))
-    return F.when(shaped, real).otherwise(F.lit(False))
+    return as_date(text, fmt).isNotNull()
 
 
 def as_date(text: Column, fmt: str) -> Column:
-    """The date that a text of that format stands for."""
-    _, year, month, day = _date_parts(text, fmt)
-    return F.make_date(year, month, day)
+    """The date that a text of that format stands for, null if it is none."""
+    order, sign = DATE_FORMATS[fmt]
+    shape = sign.join(r"(\d{4})" if part == "y" else r"(\d{1,2})" for part in order)
+    iso = text if (order, sign) == ("ymd", "-") else F.regexp_replace(text, shape, "-".join(f"${order.index(part) + 1}" for part in "ymd"))
+    return F.when(text.rlike(rf"^{shape}\z"), iso.try_cast("date"))
 
 
 def _fits(text: Column, kind: str, fmt: str | None) -> Column:
     return is_date(text, fmt) if fmt else is_whole_number(text) if kind == "bigint" else is_decimal_number(text)
 
 
-def _narrow(rows: DataFrame, kinds: Mapping[str, list], place: str | None = None) -> tuple[dict[str, list], dict[str, str | None]]:
-    """The ``kinds`` of each column that no value in ``rows`` rules out, and its first value by ``place``."""
-    found = []
+def _all_fit(text: Column, fits: Sequence[Column]) -> Column:
+    """For each of ``fits``, whether it is true wherever ``text`` has a value; null without any."""
+    return F.array(*[F.bool_and(F.when(text.isNotNull(), F.coalesce(fit, F.lit(False)))) for fit in fits])
+
+
+def _checks(kinds: Mapping[str, list]) -> list[Column]:
+    """For each column, whether each of its ``kinds`` fits all values."""
+    texts = [F.col(f"`{name}`") for name in kinds]
+    return [_all_fit(text, [_fits(text, *k) for k in possible]).alias(f"fits{i}") for i, (text, possible) in enumerate(zip(texts, kinds.values()))]
+
+
+def _left(kinds: Mapping[str, list], checked: Mapping) -> dict[str, list]:
+    """The ``kinds`` of each column that no value has ruled out."""
+    return {name: [k for k, ok in zip(possible, checked[f"fits{i}"]) if ok is not False] for i, (name, possible) in enumerate(kinds.items())}
+
+
+def suggested_kinds(texts: DataFrame) -> dict[str, list]:
+    """The types and date formats of each column that the first rows leave."""
+    first_rows = texts.sparkSession.createDataFrame(texts.head(FIRST_ROWS), texts.schema)
+    kinds = dict.fromkeys(texts.columns, EVERY_KIND)
+    return _left(kinds, first_rows.agg(*_checks(kinds)).first().asDict())
+
+
+def _tried(possible: list) -> list:
+    """What to check on all rows: the first type left, or every type for a column without values so far."""
+    return possible if possible == EVERY_KIND else possible[:1]
+
+
+def checked_while_read(raw: DataFrame, place: str, kinds: Mapping[str, list], seen: Observation) -> tuple[DataFrame, list[tuple]]:
+    """``raw`` in the types that ``kinds`` suggests, and these types; all values are checked while it is read.
+
+    ``seen`` then tells for each column whether the types tried fit, and its first value by ``place``.
+    """
+    suggested = [(name, i, *(TEXT if len(_tried(possible)) != 1 else possible[0])) for i, (name, possible) in enumerate(kinds.items(), 1)]
+    texts = [f"{place}_{i}" for i in range(len(kinds))]
+    both = cast_columns(raw, suggested, also=[F.col(f"`{place}`"), *[F.col(f"`{name}`").alias(t) for name, t in zip(kinds, texts)]])
+    checks = []
     for i, (name, possible) in enumerate(kinds.items()):
-        text = F.col(f"`{name}`")
-        fits = F.array(*[F.bool_and(F.when(text.isNotNull(), _fits(text, *k))) for k in possible])
-        sample = F.min_by(text, F.when(text.isNotNull(), F.col(f"`{place}`"))) if place else F.lit(None)
-        found.append(F.struct(fits.alias("fits"), sample.alias("sample")).alias(f"c{i}"))
-    row = rows.agg(*found).first()
-    left = {name: [k for k, ok in zip(possible, row[i].fits) if ok is not False] for i, (name, possible) in enumerate(kinds.items())}
-    return left, {name: row[i].sample for i, name in enumerate(kinds)}
+        text, value, tried = F.col(f"`{texts[i]}`"), F.col(f"`{name}`"), _tried(possible)
+        if len(tried) == 1:  # the value is at hand, and null where the text does not fit
+            fits = [F.abs(value) < float("inf") if tried[0][0] == "double" else value.isNotNull()]
+        else:
+            fits = [_fits(text, *k) for k in tried]
+        checks += [_all_fit(text, fits).alias(f"fits{i}"),
+                   F.min_by(text, F.when(text.isNotNull(), F.col(f"`{place}`"))).alias(f"sample{i}")]
+    return both.observe(seen, *checks).select(*[F.col(f"`{name}`") for name in kinds]), suggested
 
 
-def infer_columns(raw: DataFrame, place: str) -> list[tuple[str, int, str, str | None, str | None]]:
+def infer_columns(raw: DataFrame, kinds: Mapping[str, list], checked: Mapping) -> list[tuple[str, int, str, str | None, str | None]]:
     """Name, position from 1, type, date format and sample value of every text column of ``raw``.
 
-    The sample is the column's first value by the column ``place``. A column without values is text.
-    The first rows rule out most types; the first one left is then tried on all rows, and the others
-    only for columns where it fails.
+    ``kinds`` is what the first rows suggest and ``checked`` what all rows say about it. Where they
+    rule it out, the other types left are tried on all rows. A column without values is text.
     """
-    texts = raw.drop(place)
-    every = [("bigint", None), ("double", None), *(("date", f) for f in DATE_FORMATS)]
-    first_rows = raw.sparkSession.createDataFrame(texts.head(FIRST_ROWS), texts.schema)
-    kinds, _ = _narrow(first_rows, dict.fromkeys(texts.columns, every))
-    tried = {name: possible if possible == every else possible[:1] for name, possible in kinds.items()}
-    fitting, samples = _narrow(raw, tried, place)
+    tried = {name: _tried(possible) for name, possible in kinds.items()}
+    fitting = _left(tried, checked)
     others = {name: kinds[name][len(tried[name]):] for name in kinds if not fitting[name]}
-    if any(others.values()):
-        fitting |= _narrow(raw, {name: possible for name, possible in others.items() if possible})[0]
-    typed = {name: possible[0] if possible and samples[name] is not None else ("string", None) for name, possible in fitting.items()}
-    return [(name, i, *typed[name], samples[name]) for i, name in enumerate(kinds, 1)]
+    others = {name: possible for name, possible in others.items() if possible}
+    if others:
+        fitting |= _left(others, raw.agg(*_checks(others)).first().asDict())
+    samples = [checked[f"sample{i}"] for i in range(len(kinds))]
+    return [(name, i, *(possible[0] if possible and sample is not None else TEXT), sample)
+            for i, ((name, possible), sample) in enumerate(zip(fitting.items(), samples), 1)]
+
+
+def _typed(text: Column, kind: str, fmt: str | None) -> Column:
+    """The value of a text in a type, null if it does not fit; a number too large for a double is infinite."""
+    if kind == "date":
+        return as_date(text, fmt)
+    return text if kind == "string" else F.when(text.rlike(WHOLE_NUMBER if kind == "bigint" else DECIMAL_NUMBER), text.try_cast(kind))
 
 
-def cast_columns(raw: DataFrame, found: Sequence[tuple]) -> DataFrame:
-    """The text columns of ``raw`` in the types that ``infer_columns`` found."""
-    columns = []
-    for name, _, kind, fmt, _ in found:
-        text = F.col(f"`{name}`")
-        columns.append((as_date(text, fmt) if kind == "date" else text.cast(kind)).alias(name))
-    return raw.select(*columns)
+def cast_columns(raw: DataFrame, found: Sequence[tuple], also: Sequence[Column] = ()) -> DataFrame:
+    """The text columns of ``raw`` in the types that ``infer_columns`` found, and the columns ``also``."""
+    return raw.select(*[_typed(F.col(f"`{name}`"), kind, fmt).alias(name) for name, _, kind, fmt, *_ in found], *also)
 
 
 def read_untyped_csv(spark: SparkSession, path: str | Sequence[str]) -> tuple[DataFrame, str]:
@@ -121,12 +149,21 @@ def load_inferred_csv(spark: SparkSession, files: Mapping[str, str | Sequence[st
 
     Every row is kept. Returns what was found for each column of each table.
     """
-    def infer(name: str) -> tuple[DataFrame, list[tuple]]:
+    def begin(name: str) -> tuple[DataFrame, str, dict[str, list]]:
         raw, place = read_untyped_csv(spark, files[name])
-        found = infer_columns(raw, place)
-        return cast_columns(raw, found), found
+        return raw, place, suggested_kinds(raw.drop(place))
+
+    begun = dict(zip(files, in_parallel(begin, files)))
+    seen = {name: Observation() for name in files}
+    typed = {name: checked_while_read(*begun[name], seen[name]) for name in files}
+    found = {}
+
+    def corrected(name: str) -> DataFrame | None:
+        raw, _, kinds = begun[name]
+        found[name] = infer_columns(raw, kinds, seen[name].get)
+        as_suggested = [column[:4] for column in found[name]] == typed[name][1]
+        return None if as_suggested else cast_columns(raw, found[name])
 
-    tables = dict(zip(files, in_parallel(infer, files)))
-    TableStore(spark, store_root).publish({n: t for n, (t, _) in tables.items()}, list(tables))
-    rows = [(name, *column) for name, (_, found) in tables.items() for column in found]
+    TableStore(spark, store_root).publish({n: table for n, (table, _) in typed.items()}, list(files), after_table=corrected)
+    rows = [(name, *column) for name in files for column in found[name]]
     return spark.createDataFrame(rows, f"table_name string, {REPORT}")

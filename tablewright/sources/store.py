@@ -112,24 +112,29 @@ class TableStore:
         tables: Mapping[str, DataFrame],
         order: Sequence[str],
         source_rows: Mapping[str, int] | None = None,
-        after_table: Callable[[str], None] | None = None,
+        after_table: Callable[[str], DataFrame | None] | None = None,
     ) -> dict[str, RowCounts]:
         """Write ``tables`` in ``order``, reconcile, then commit them as the next version, which becomes current.
 
         Rows are counted and summed up while they are written; if what is read back has other
         rows or values, or other counts than ``source_rows`` expects, ``ReconciliationError`` is
         raised and nothing is committed. ``after_table`` is called with each table name once it is
-        written (progress reporting).
+        written (progress reporting); a table that it returns is stored in place of the written one.
         """
         run_id = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:10]}"
         self._written.add(f"{self.root}/runs/{run_id}")
+
+        def write(name: str, table: DataFrame, mode: str) -> dict:
+            seen = Observation()
+            table.observe(seen, *content_columns(table)).write.mode(mode).parquet(self._run_path(run_id, name))
+            return seen.get
+
         built = {}
         for name in order:
-            seen = Observation()
-            tables[name].observe(seen, *content_columns(tables[name])).write.mode("errorifexists").parquet(self._run_path(run_id, name))
-            built[name] = seen.get
-            if after_table is not None:
-                after_table(name)
+            built[name] = write(name, tables[name], "errorifexists")
+            instead = after_table(name) if after_table is not None else None
+            if instead is not None:
+                built[name] = write(name, instead, "overwrite")
 
         def read_back(name: str) -> dict:
             stored = self.spark.read.parquet(self._run_path(run_id, name))

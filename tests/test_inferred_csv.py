@@ -80,3 +80,35 @@ def test_later_rows_change_what_the_first_suggest(spark, tmp_path, monkeypatch):
         ("whole", 1, "bigint", None, "1"), ("late", 2, "double", None, "1"), ("day", 3, "date", "d/M/yyyy", "1/2/2024"),
         ("text", 4, "string", None, "7"), ("rare", 5, "date", "yyyy-MM-dd", "2024-01-05")]
     assert TableStore(spark, str(tmp_path / "store")).read("t").count() == 4
+
+
+def test_files_are_read_once_where_the_first_rows_suggest_the_types(spark, tmp_path, monkeypatch):
+    rows_read, read = spark.sparkContext.accumulator(0), inferred.read_untyped_csv
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def read_and_count(*args):
+        raw, place = read(*args)
+        return raw.mapInArrow(counted, raw.schema), place
+
+    monkeypatch.setattr(inferred, "read_untyped_csv", read_and_count)
+    things = write_files(tmp_path / "things", {"n": ["4", "5", None, "6"], "day": ["2024-01-05", None, "2024-02-29", None], "none": [None] * 4})
+    inferred.load_inferred_csv(spark, {"things": things}, str(tmp_path / "store"))
+    assert rows_read.value == 4 + 4  # the first rows, then all of them
+
+
+def test_odd_values_after_the_first_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inferred, "FIRST_ROWS", 1)
+    # made-up values
+    columns = {"huge": ["1.5", "1e999", "2.5", "-1"], "old": ["2024-01-05", "0000-02-29", "9999-12-31", "0001-1-1"],
+               "no_month": ["1/2/2024", "0/2/2024", None, "3/4/2024"], "blank": ["7", "", "8", "9"], "signed": ["+7", "-0", "007", None]}
+    things = write_files(tmp_path / "things", columns)
+    report = inferred.load_inferred_csv(spark, {"things": things}, str(tmp_path / "store")).collect()
+    assert {r["column_name"]: r["date_format"] or r["inferred_type"] for r in report} == {
+        "huge": "string", "old": "yyyy-MM-dd", "no_month": "string", "blank": "string", "signed": "bigint"}
+    stored = TableStore(spark, str(tmp_path / "store")).read("things").select("huge", "signed", F.col("old").cast("string")).collect()
+    assert {r["huge"] for r in stored} == set(columns["huge"]) and {r["signed"] for r in stored} == {7, 0, None}
+    assert {r["old"] for r in stored} == {"2024-01-05", "0000-02-29", "9999-12-31", "0001-01-01"}
