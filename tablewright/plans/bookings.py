Drop copied bookings once keys stand for their texts

Symptom: Loading the bookings star, as in bookings_failed_load_keeps_previous, shuffled far more data than it read.
Evidence: Over 250,000 bookings, loaded twice, 59 MB were shuffled; nearly all of it were whole bookings with seven texts each, compared to drop exact copies.
Fix: The load builds the dimensions first and drops copies from the fact, where short keys stand for the texts. A key stands for exactly one set of texts, so the same rows are equal.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2017 -> 1728 s, shuffle 5.93 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.71 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 10763 -> 7609 s, shuffle 31.48 -> 19.47 GB, spill 24.80 -> 1.93 GB, read 10.20 -> 10.27 GB, longest task 69 -> 29 s, peak JVM execution memory of a task 1107 -> 973 MB; with hot keys, at 1 GB of input CPU 2132 -> 1771 s, shuffle 5.93 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.71 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -85,9 +85,10 @@ STAR_TABLES = [d.table for d in DIMENSIONS] + ["bookings_fact"]
 # Cleaning and the star
 # ---------------------------------------------------------------------------------------------
 
-def clean_bookings(raw: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
-    """Parse both dates, then drop exact copies."""
-    return drop_exact_copies(parse_dates(raw, date_format)).select(*BOOKING_COLUMNS)
+def clean_bookings(raw: DataFrame, date_format: str = DATE_FORMAT, keep_copies: bool = False) -> DataFrame:
+    """Parse both dates, then drop exact copies, unless they are left for ``bookings_star`` to drop."""
+    parsed = parse_dates(raw, date_format)
+    return parsed if keep_copies else drop_exact_copies(parsed).select(*BOOKING_COLUMNS)
 
 
 def parse_dates(raw: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
@@ -115,20 +116,27 @@ def build_dimension(clean: DataFrame, dim: Dimension) -> DataFrame:
     return keyed.select(dim.key, *[F.col(s).alias(n) for s, n in dim.attributes])
 
 
-def build_fact(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """One row per clean booking with the five keys in place of the descriptive text."""
+def build_fact(clean: DataFrame, dims: dict[str, DataFrame], drop_copies: bool = False) -> DataFrame:
+    """One row per clean booking with the five keys in place of the descriptive text.
+
+    With ``drop_copies``, exact copies in ``clean`` are dropped once the keys are there: a key stands
+    for exactly one attribute tuple, so the same rows are equal, and shorter ones are shuffled.
+    """
     small = dict(zip([d.table for d in DIMENSIONS], in_parallel(fits_broadcast, [dims[d.table] for d in DIMENSIONS])))
     fact = clean
     for dim in DIMENSIONS:
         fact = attach_key(fact, dims[dim.table], dim.key, list(dim.attributes), broadcast=small[dim.table])
+    if drop_copies:
+        others = [c for c in clean.columns if c not in BOOKING_COLUMNS]
+        fact = drop_exact_copies(fact.select(*FACT_COLUMNS, *others))
     return fact.select(*FACT_COLUMNS)
 
 
-def bookings_star(clean: DataFrame) -> dict[str, DataFrame]:
-    """The six tables of the star, dimensions first."""
+def bookings_star(clean: DataFrame, drop_copies: bool = False) -> dict[str, DataFrame]:
+    """The six tables of the star, dimensions first; ``drop_copies`` if ``clean`` still has exact copies."""
     clean = materialize(clean)
     dims = dict(zip([d.table for d in DIMENSIONS], in_parallel(lambda d: build_dimension(clean, d), DIMENSIONS)))
-    return {**dims, "bookings_fact": build_fact(clean, dims)}
+    return {**dims, "bookings_fact": build_fact(clean, dims, drop_copies)}
 
 
 def _dimension_query(table: str):
@@ -207,7 +215,7 @@ STORED_TYPES = {"occupancy": "decimal(5,2)", "income": "decimal(12,2)", "daily_s
 
 def load_bookings_star(spark: SparkSession, raw: DataFrame, store_root: str, after_table=None) -> DataFrame:
     """Whole job: clean, build the star, validate, publish dimensions before the fact, reconcile every table."""
-    star = bookings_star(clean_bookings(raw))
+    star = bookings_star(clean_bookings(raw, keep_copies=True), drop_copies=True)
     # the fact is checked, counted and written: build it once
     star["bookings_fact"] = materialize(star["bookings_fact"])
     return load_model(spark, star, star_violations(star), store_root, STORED_TYPES, after_table=after_table)

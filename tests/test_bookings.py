@@ -110,3 +110,17 @@ def test_month_layout_prunes_folders(spark, small_folder, scratch, capsys):
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(travel_month" in plan
     assert one.count() == fact.where(F.trunc("travel_date", "month") == F.lit(month)).count()
+
+
+def test_copies_can_be_dropped_once_texts_are_keys(spark):
+    # made-up bookings: copies, also with nulls, a repeated number, and rows that differ in one text or in a further column only
+    first = (1, "2024-03-01", "2024-01-01", "Aida", "Line", "North", 900, 400, "Spain", "Inside", "Basic", "Web", 60, 7, 1, 2, 80.5, 900.0, 20.0, 4.5)
+    other_ship, no_texts = (*first[:3], "aida", *first[4:]), (2, *first[1:3], None, None, *first[5:8], None, *first[9:19], None)
+    rows = [(*first, "a"), (*first, "a"), (*first, "b"), (*other_ship, "a"), (*no_texts, "a"), (*no_texts, "a"), (*[None] * 20, None), (*[None] * 20, None)]
+    raw = spark.createDataFrame(rows, bookings.BOOKING_SCHEMA.simpleString()[7:-1].replace(",", ", ").replace(":", " ") + ", note string").repartition(3)
+    expected = bookings.bookings_star(bookings.clean_bookings(raw))
+    star = bookings.bookings_star(bookings.clean_bookings(raw, keep_copies=True), drop_copies=True)
+    for name, table in expected.items():
+        assert star[name].columns == table.columns
+        assert sorted(map(repr, star[name].collect())) == sorted(map(repr, table.collect()))
+    assert star["bookings_fact"].count() == 5
